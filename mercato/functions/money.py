@@ -1,10 +1,13 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic in whole cents.
 
 Prices arrive as doubles carrying two decimals.  Sums of doubles depend on the
-order in which partitions are combined, so every amount is moved into a
-``DECIMAL`` (exact cents) before it is added up, and converted back to a double
-only for the result.  Means are rounded half away from zero with integer
-arithmetic on cents, so no intermediate rounding can shift a result by a cent.
+order in which partitions are combined, so every amount is turned into whole
+cents (a ``long``) before it is added up; the per-row conversion goes through
+``DECIMAL(18, 2)``, the exact decimal the double stands for.  Long sums are
+exact and cheap; under ANSI mode an overflow (beyond 92 quadrillion in one
+group) fails the job instead of wrapping.  Means and ratios are rounded half
+away from zero by integer division on ``DECIMAL(38, 0)``, so no intermediate
+rounding can shift a result by a cent; amounts become doubles only at the end.
 """
 
 from __future__ import annotations
@@ -13,60 +16,52 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# One row's amount: up to 16 integer digits and two decimals.
+# One amount: up to 16 integer digits and two decimals.
 MONEY = DecimalType(18, 2)
-# Input of sums: Spark widens a sum by ten digits, to DECIMAL(30, 2).
-SUMMABLE = DecimalType(20, 2)
+_WIDE = DecimalType(38, 0)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: Column | str) -> Column:
-    """A two-decimal double as exact cents (``DECIMAL(20, 2)``); NULL stays NULL."""
-    return _col(c).cast(SUMMABLE)
+def cents(amount: Column | str) -> Column:
+    """A two-decimal money double as whole cents (``long``); NULL stays NULL."""
+    return (_col(amount).cast(MONEY) * 100).cast("long")
 
 
-def line_revenue(quantity: Column | str, price: Column | str) -> Column:
-    """``quantity * price`` in exact cents; NULL when either side is NULL."""
-    return _col(quantity).cast(DecimalType(10, 0)) * _col(price).cast(MONEY)
+def line_cents(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
+    """``quantity * price`` in whole cents; NULL when either side is NULL."""
+    return _col(quantity).cast("long") * cents(price)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a money column in exact cents (``DECIMAL(30, 2)``); NULL when no value."""
-    return F.sum(money(c))
+def line_revenue(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
+    """``quantity * price`` as a double computed exactly in cents."""
+    return to_money(line_cents(quantity, price))
 
 
-def as_double(c: Column | str) -> Column:
-    return _col(c).cast("double")
+def to_money(cents_column: Column | str) -> Column:
+    """Whole cents back to a money double."""
+    return _col(cents_column).cast("double") / 100
 
 
-def rounded_quotient(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``scale`` decimals.
+def round_div(numerator: Column | str, denominator: Column | str) -> Column:
+    """The integer nearest to ``numerator / denominator``, halves away from zero, as double.
 
-    ``numerator`` may be an integer or a decimal of at most two decimals,
-    ``denominator`` a positive or negative integer count or decimal with at most
-    two decimals.  The division is done on integers scaled by ``10**scale`` so the
-    result is exact before the final conversion to double.  NULL when the
-    denominator is NULL or zero, or the numerator is NULL.
+    Both sides are integers.  NULL when either is NULL or the denominator is 0.
     """
-    unit = 10**scale
-    # Scale both sides to whole cents so the quotient is a ratio of integers.
-    num = (_col(numerator).cast(DecimalType(38, 2)) * 100).cast(DecimalType(38, 0))
-    den = (_col(denominator).cast(DecimalType(38, 2)) * 100).cast(DecimalType(38, 0))
-    scaled = F.abs(num) * unit
-    twice_den = F.abs(den) * 2
-    magnitude = F.call_function("div", scaled * 2 + F.abs(den), twice_den)
-    sign = F.signum(num) * F.signum(den)
-    return F.when(den != 0, sign * magnitude / unit)
+    num = _col(numerator).cast(_WIDE)
+    den = _col(denominator).cast(_WIDE)
+    magnitude = F.call_function("div", F.abs(num) * 2 + F.abs(den), F.abs(den) * 2)
+    return F.when(den != 0, F.signum(num) * F.signum(den) * magnitude.cast("double"))
 
 
-def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
-    """Mean of ``count`` values whose exact sum is ``total``, rounded half away from zero."""
-    return rounded_quotient(total, count, scale)
+def rounded_quotient(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:
+    """``numerator / denominator`` of two integers, rounded half away from zero to ``scale`` decimals."""
+    unit = 10**scale
+    return round_div(_col(numerator).cast(_WIDE) * unit, denominator) / unit
 
 
-def rounded_money(c: Column | str) -> Column:
-    """A money amount rounded half away from zero to cents, as double."""
-    return F.round(_col(c).cast(DecimalType(38, 6)), 2).cast("double")
+def mean_money(total_cents: Column | str, count: Column | str) -> Column:
+    """Mean of ``count`` amounts whose exact total is ``total_cents``, rounded to the cent."""
+    return round_div(total_cents, count) / 100

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import month_index
-from mercato.functions.money import as_double, money
+from mercato.functions.money import line_cents, to_money
 from mercato.functions.quantiles import approx_percentiles, count_below, exact_percentiles
 from mercato.session import reliable_checkpoint
 
@@ -67,18 +67,16 @@ def revenue_anomalies(sales: DataFrame, z: float = 3.0) -> DataFrame:
     daily = (
         sales.where(F.col("date").isNotNull())
         .groupBy("category", "date")
-        .agg(F.sum(money("revenue")).alias("rev"), F.count(money("revenue")).alias("rev_n"))
+        .agg(F.sum(line_cents()).alias("rev"), F.count(line_cents()).alias("rev_n"))
         .where(F.col("rev_n") > 0)
     )
     per_category = Window.partitionBy("category")
     stats = daily.select(
         "category",
         "date",
-        as_double("rev").alias("daily_revenue"),
-        (F.sum("rev").over(per_category).cast("double") / F.count(F.lit(1)).over(per_category)).alias(
-            "mean_revenue"
-        ),
-        F.stddev_samp(F.col("rev").cast("double")).over(per_category).alias("stddev_revenue"),
+        to_money("rev").alias("daily_revenue"),
+        (to_money(F.sum("rev").over(per_category)) / F.count(F.lit(1)).over(per_category)).alias("mean_revenue"),
+        F.stddev_samp(to_money("rev")).over(per_category).alias("stddev_revenue"),
     )
     deviation = F.col("daily_revenue") - F.col("mean_revenue")
     return stats.where(
@@ -111,14 +109,14 @@ def _rfm_measures(sales: DataFrame, as_of=None) -> DataFrame:
         .agg(
             F.max("date").alias("last_day"),
             F.count(F.lit(1)).alias("frequency"),
-            F.sum(money("revenue")).alias("spend"),
+            F.sum(line_cents()).alias("spend"),
         )
     )
     return per_customer.select(
         "customer_id",
         F.datediff(as_of, F.col("last_day")).cast("int").alias("recency_days"),
         "frequency",
-        as_double("spend").alias("monetary"),
+        to_money("spend").alias("monetary"),
     )
 
 
@@ -194,7 +192,7 @@ def daily_revenue_series(sales: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         sales.where(F.col("date").isNotNull())
         .groupBy("category", "date")
-        .agg(F.coalesce(F.sum(money("revenue")), F.lit(0).cast("decimal(30,2)")).alias("rev"))
+        .agg(F.coalesce(F.sum(line_cents()), F.lit(0).cast("long")).alias("rev"))
     )
     first_day = daily.select(F.min("date")).scalar()
     last_day = daily.select(F.max("date")).scalar()
@@ -210,18 +208,16 @@ def daily_revenue_series(sales: DataFrame, days: int = 7) -> DataFrame:
     ).select(
         F.col("cal.category").alias("category"),
         F.col("cal.date").alias("date"),
-        F.coalesce(F.col("day.rev"), F.lit(0).cast("decimal(30,2)")).alias("rev"),
+        F.coalesce(F.col("day.rev"), F.lit(0).cast("long")).alias("rev"),
     )
     by_day = Window.partitionBy("category").orderBy("date")
     trailing = by_day.rowsBetween(-(days - 1), 0)
     return filled.select(
         "category",
         "date",
-        as_double("rev").alias("daily_revenue"),
-        (F.sum("rev").over(trailing).cast("double") / F.count(F.lit(1)).over(trailing)).alias(
-            "trailing_mean_7d"
-        ),
-        as_double(F.sum("rev").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).alias("running_total"),
+        to_money("rev").alias("daily_revenue"),
+        (to_money(F.sum("rev").over(trailing)) / F.count(F.lit(1)).over(trailing)).alias("trailing_mean_7d"),
+        to_money(F.sum("rev").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).alias("running_total"),
     )
 
 
@@ -245,19 +241,19 @@ def regional_category_mix(sales: DataFrame) -> DataFrame:
     windows over the (region, category) table, which is small.
     """
     mix = sales.groupBy("region", "category").agg(
-        F.coalesce(F.sum(money("revenue")), F.lit(0).cast("decimal(30,2)")).alias("rev")
+        F.coalesce(F.sum(line_cents()), F.lit(0).cast("long")).alias("rev")
     )
     region_total = F.sum("rev").over(Window.partitionBy("region"))
     category_total = F.sum("rev").over(Window.partitionBy("category"))
     grand_total = F.sum("rev").over(Window.partitionBy())
 
     def ratio(num, den):
-        return F.when(den != 0, num.cast("double") / den.cast("double"))
+        return F.when(den != 0, to_money(num) / to_money(den))
 
     shares = mix.select(
         "region",
         "category",
-        as_double("rev").alias("revenue"),
+        to_money("rev").alias("revenue"),
         ratio(F.col("rev"), region_total).alias("share_in_region"),
         ratio(category_total, grand_total).alias("overall_share"),
     )
@@ -284,16 +280,16 @@ def customer_lifetime_value(sales: DataFrame, horizon_months: int = 12) -> DataF
         sales.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.coalesce(F.sum(money("revenue")), F.lit(0).cast("decimal(30,2)")).alias("spend"),
+            F.coalesce(F.sum(line_cents()), F.lit(0).cast("long")).alias("spend"),
             F.min("date").alias("first_purchase"),
             F.max("date").alias("last_purchase"),
         )
     )
     active = (month_index("last_purchase") - month_index("first_purchase") + 1).cast("int")
-    monthly = as_double("spend") / active
+    monthly = to_money("spend") / active
     return per_customer.select(
         "customer_id",
-        as_double("spend").alias("total_spent"),
+        to_money("spend").alias("total_spent"),
         "first_purchase",
         "last_purchase",
         active.alias("active_months"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import DAY_NAMES_PT, day_name, month_index
-from mercato.functions.money import as_double, money, rounded_mean, rounded_quotient
+from mercato.functions.money import line_cents, mean_money, rounded_quotient, to_money
 
 
 def calendar_columns(sales: DataFrame, day_names: tuple[str, ...] = DAY_NAMES_PT) -> DataFrame:
@@ -39,11 +39,11 @@ FROM sales"""
 
 def monthly_trends(sales: DataFrame) -> DataFrame:
     """Revenue and transactions per calendar month in time order; NULL days form the last row."""
-    rev = money("revenue")
+    rev = line_cents()
     return (
         sales.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(F.sum(rev).alias("rev_total"), F.count(F.lit(1)).alias("num_transactions"))
-        .select("year", "month", as_double("rev_total").alias("total_revenue"), "num_transactions")
+        .select("year", "month", to_money("rev_total").alias("total_revenue"), "num_transactions")
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
     )
 
@@ -64,7 +64,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
     on ``month_index - 1``, so a gap in the calendar gives NULL rather than the
     last month that happened to have sales.
     """
-    rev = money("revenue")
+    rev = line_cents()
     monthly = (
         sales.where(F.col("date").isNotNull())
         .groupBy(month_index("date").alias("m"))
@@ -75,9 +75,9 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
     return joined.select(
         ((F.col("m") - 1) / 12).cast("int").alias("year"),
         (F.pmod(F.col("m") - 1, F.lit(12)) + 1).cast("int").alias("month"),
-        as_double("rev_total").alias("total_revenue"),
+        to_money("rev_total").alias("total_revenue"),
         "num_transactions",
-        as_double("prev_total").alias("prev_revenue"),
+        to_money("prev_total").alias("prev_revenue"),
         rounded_quotient((F.col("rev_total") - F.col("prev_total")) * 100, F.col("prev_total")).alias(
             "growth_pct"
         ),
@@ -95,7 +95,7 @@ WHERE c.year IS NOT NULL ORDER BY c.year, c.month"""
 
 
 def _pattern(sales: DataFrame, key, name: str) -> DataFrame:
-    rev = money("revenue")
+    rev = line_cents()
     return sales.groupBy(key.alias(name)).agg(
         F.count(F.lit(1)).alias("num_transactions"),
         F.sum(rev).alias("rev_total"),
@@ -111,8 +111,8 @@ def weekday_pattern(sales: DataFrame, day_names: tuple[str, ...] = DAY_NAMES_PT)
         .select(
             day_name("dow", day_names).alias("day_name"),
             "num_transactions",
-            as_double("rev_total").alias("total_revenue"),
-            rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_transaction"),
+            to_money("rev_total").alias("total_revenue"),
+            mean_money("rev_total", "rev_n").alias("avg_transaction"),
         )
     )
 
@@ -133,8 +133,8 @@ def day_of_month_pattern(sales: DataFrame) -> DataFrame:
         .select(
             "day_of_month",
             "num_transactions",
-            as_double("rev_total").alias("total_revenue"),
-            rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_transaction"),
+            to_money("rev_total").alias("total_revenue"),
+            mean_money("rev_total", "rev_n").alias("avg_transaction"),
         )
         .orderBy(F.asc_nulls_last("day_of_month"))
     )

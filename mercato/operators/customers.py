@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
-from mercato.functions.money import as_double, money, rounded_mean
+from mercato.functions.money import cents, line_cents, mean_money, to_money
 from mercato.operators.sales import _describe, _sql_describe
 
 # Spend thresholds of the VIP, Premium and Regular tiers.
@@ -23,7 +23,7 @@ BASIC = "Basic"
 
 def customer_metrics(sales: DataFrame) -> DataFrame:
     """Per customer: purchases, total and mean spend (rounded to cents), last day bought."""
-    rev = money("revenue")
+    rev = line_cents()
     return sales.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("num_purchases"),
         F.sum(rev).alias("rev_total"),
@@ -32,8 +32,8 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     ).select(
         "customer_id",
         "num_purchases",
-        as_double("rev_total").alias("total_spent"),
-        rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_ticket"),
+        to_money("rev_total").alias("total_spent"),
+        mean_money("rev_total", "rev_n").alias("avg_ticket"),
         "last_purchase",
     )
 
@@ -75,7 +75,7 @@ FROM ({CUSTOMER_METRICS_BODY})"""
 
 def customer_segments(metrics: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
     """Tier sizes and mean spend, highest mean first; tiers without customers are absent."""
-    spent = money("total_spent")
+    spent = cents("total_spent")
     return (
         customer_tiers(metrics, thresholds)
         .groupBy("segment")
@@ -87,7 +87,7 @@ def customer_segments(metrics: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> Data
         .select(
             "segment",
             "num_customers",
-            rounded_mean(F.col("spent_total"), F.col("spent_n")).alias("avg_spent"),
+            mean_money("spent_total", "spent_n").alias("avg_spent"),
         )
         .orderBy(F.desc_nulls_last("avg_spent"), F.asc("segment"))
     )
@@ -107,8 +107,8 @@ def customer_describe(metrics: DataFrame) -> DataFrame:
         metrics,
         {
             "num_purchases": (F.col("num_purchases").cast("double"), F.sum("num_purchases")),
-            "total_spent": (F.col("total_spent"), F.sum(money("total_spent"))),
-            "avg_ticket": (F.col("avg_ticket"), F.sum(money("avg_ticket"))),
+            "total_spent": (F.col("total_spent"), to_money(F.sum(cents("total_spent")))),
+            "avg_ticket": (F.col("avg_ticket"), to_money(F.sum(cents("avg_ticket")))),
         },
     )
 

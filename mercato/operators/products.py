@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
-from mercato.functions.money import as_double, money, rounded_mean
+from mercato.functions.money import cents, line_cents, mean_money, rounded_quotient, to_money
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -19,11 +19,11 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
         sales.groupBy(*keys)
         .agg(
             F.sum("quantity").alias("total_sold"),
-            F.sum(money("revenue")).alias("rev_total"),
+            F.sum(line_cents()).alias("rev_total"),
             F.count(F.lit(1)).alias("num_transactions"),
         )
         .select(*keys, F.col("total_sold").cast("bigint").alias("total_sold"),
-                as_double("rev_total").alias("total_revenue"), "num_transactions")
+                to_money("rev_total").alias("total_revenue"), "num_transactions")
         .orderBy(F.desc_nulls_last("total_sold"), *[F.asc_nulls_first(c) for c in keys])
         .limit(k)
     )
@@ -66,7 +66,7 @@ def product_performance(sales: DataFrame) -> DataFrame:
 
 
 def _performance_rows(sales: DataFrame) -> DataFrame:
-    rev, price = money("revenue"), money("price")
+    rev, price = line_cents(), cents("price")
     return (
         sales.groupBy("category", "product_name")
         .agg(
@@ -82,9 +82,9 @@ def _performance_rows(sales: DataFrame) -> DataFrame:
             "product_name",
             "num_sales",
             F.col("total_quantity").cast("bigint").alias("total_quantity"),
-            as_double("rev_total").alias("total_revenue"),
-            rounded_mean(F.col("price_total"), F.col("price_n")).alias("avg_price"),
-            rounded_mean(F.col("total_quantity"), F.col("quantity_n")).alias("avg_quantity_per_sale"),
+            to_money("rev_total").alias("total_revenue"),
+            mean_money("price_total", "price_n").alias("avg_price"),
+            rounded_quotient("total_quantity", "quantity_n").alias("avg_quantity_per_sale"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import parse_day
-from mercato.functions.money import as_double, exact_sum, line_revenue, money, rounded_mean, rounded_quotient
+from mercato.functions.money import cents, line_cents, line_revenue, mean_money, rounded_quotient, to_money
 
 PURCHASE_COLUMNS = (
     "transaction_id", "date", "customer_id", "product_id", "product_name",
@@ -33,7 +33,7 @@ def enrich_sales(purchases: DataFrame) -> DataFrame:
     return purchases.withColumns(
         {
             "date": parse_day("date"),
-            "revenue": line_revenue("quantity", "price").cast("double"),
+            "revenue": line_revenue("quantity", "price"),
         }
     )
 
@@ -43,9 +43,14 @@ ENRICH_SALES_SQL = osql.with_sales(
 )
 
 
-def _money_measures(prefix: str = "") -> list:
-    rev = money("revenue")
-    return [F.sum(rev).alias(f"{prefix}rev_total"), F.count(rev).alias(f"{prefix}rev_n")]
+def _money_measures() -> list:
+    """Exact revenue total in cents and the number of rows with a revenue.
+
+    Revenue is recomputed in cents from quantity and price, which is what the
+    enriched ``revenue`` column holds, without going through the double.
+    """
+    rev = line_cents()
+    return [F.sum(rev).alias("rev_total"), F.count(rev).alias("rev_n")]
 
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
@@ -57,9 +62,9 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "category",
-        as_double("rev_total").alias("total_revenue"),
+        to_money("rev_total").alias("total_revenue"),
         "num_transactions",
-        rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_revenue"),
+        mean_money("rev_total", "rev_n").alias("avg_revenue"),
         F.col("total_quantity").cast("bigint").alias("total_quantity"),
     ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("category"))
 
@@ -85,8 +90,8 @@ def sales_by_region(sales: DataFrame) -> DataFrame:
     return grouped.select(
         "region",
         "num_transactions",
-        as_double("rev_total").alias("total_revenue"),
-        rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_transaction_value"),
+        to_money("rev_total").alias("total_revenue"),
+        mean_money("rev_total", "rev_n").alias("avg_transaction_value"),
         F.col("total_items_sold").cast("bigint").alias("total_items_sold"),
     ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("region"))
 
@@ -108,11 +113,11 @@ def region_share(sales: DataFrame) -> DataFrame:
     The grand total is taken over the per-region totals, which are few, with a
     window over the aggregated rows: the fact table itself is scanned once.
     """
-    grouped = sales.groupBy("region").agg(F.sum(money("revenue")).alias("rev_total"))
+    grouped = sales.groupBy("region").agg(F.sum(line_cents()).alias("rev_total"))
     grand = F.sum("rev_total").over(Window.partitionBy())
     return grouped.select(
         "region",
-        as_double("rev_total").alias("total_revenue"),
+        to_money("rev_total").alias("total_revenue"),
         rounded_quotient(F.col("rev_total") * 100, grand).alias("percentage"),
     )
 
@@ -179,8 +184,8 @@ def _describe(df: DataFrame, columns: dict) -> DataFrame:
     """count, mean, sample standard deviation, min and max of several columns, one row each.
 
     ``columns`` maps an output name to a pair ``(value, exact_total)``: the column
-    as double and, when available, its exact sum, so the mean is not subject to
-    the order of floating-point additions.
+    as double and, when available, its exact sum as a double-valued column
+    expression, so the mean is not subject to the order of floating-point additions.
     """
     aggs, rows = [], []
     for i, (name, (value, total)) in enumerate(columns.items()):
@@ -210,8 +215,8 @@ def sales_describe(sales: DataFrame) -> DataFrame:
         sales,
         {
             "quantity": (F.col("quantity").cast("double"), F.sum("quantity")),
-            "price": (F.col("price"), F.sum(money("price"))),
-            "revenue": (F.col("revenue"), F.sum(money("revenue"))),
+            "price": (F.col("price"), to_money(F.sum(cents("price")))),
+            "revenue": (F.col("revenue"), to_money(F.sum(line_cents()))),
         },
     )
 
@@ -247,17 +252,15 @@ def executive_kpis(sales: DataFrame) -> DataFrame:
     One aggregation replaces five separate actions.  The mean ticket is per row,
     over non-NULL revenues; customers and products count NULL as one value.
     """
-    rev = money("revenue")
     return sales.agg(
-        F.sum(rev).alias("rev_total"),
-        F.count(rev).alias("rev_n"),
+        *_money_measures(),
         F.count(F.lit(1)).alias("total_transactions"),
         _distinct_with_null("customer_id").cast("bigint").alias("num_customers"),
         _distinct_with_null("product_id").cast("bigint").alias("num_products"),
     ).select(
-        as_double("rev_total").alias("total_revenue"),
+        to_money("rev_total").alias("total_revenue"),
         "total_transactions",
-        rounded_mean(F.col("rev_total"), F.col("rev_n")).alias("avg_ticket"),
+        mean_money("rev_total", "rev_n").alias("avg_ticket"),
         "num_customers",
         "num_products",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import parse_event_time
-from mercato.functions.money import line_revenue
+from mercato.functions.money import line_cents, to_money
 from mercato.functions.text import split_tokens
 
 
@@ -24,7 +24,7 @@ def _windowed(events: DataFrame, duration: str, watermark: str | None) -> DataFr
     timed = events.withColumns(
         {
             "event_ts": parse_event_time("event_time"),
-            "revenue_cents": line_revenue("quantity", "price"),
+            "revenue_cents": line_cents("quantity", "price"),
         }
     )
     if watermark is not None:
@@ -39,8 +39,8 @@ def _windowed(events: DataFrame, duration: str, watermark: str | None) -> DataFr
         F.col("w.end").alias("window_end"),
         "category",
         "num_sales",
-        F.col("rev_total").cast("double").alias("total_revenue"),
-        F.try_divide(F.col("rev_total").cast("double"), F.col("rev_n")).alias("avg_revenue"),
+        to_money("rev_total").alias("total_revenue"),
+        F.try_divide(to_money("rev_total"), F.col("rev_n")).alias("avg_revenue"),
     )
 
 
