@@ -9,8 +9,8 @@ steps keep that work spread out:
    qualifying pair, so they are dropped before pairing.
 2. A basket larger than ``chunk_size`` products is split by a hash of the
    product into ``ceil(size / chunk_size)`` chunks, and its pairs are produced
-   per pair of chunks, each under its own join key.  No join key carries more
-   than ``2 * chunk_size`` products, whatever the basket size.
+   per pair of chunks, each under its own join key.  A join key holds one
+   chunk on each side, about ``chunk_size`` products, whatever the basket size.
 3. Pair counts are partial aggregates, combined inside each task before the shuffle.
 """
 
@@ -41,36 +41,38 @@ def _pairs(basket_rows: DataFrame, min_customers: int, chunk_size: int) -> DataF
     frequent = item_customers(basket_rows).where(F.col("num_customers") >= min_customers).select("product_id")
     kept = basket_rows.join(frequent, "product_id", "left_semi")
     size = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
-    chunks = F.ceil(size / F.lit(chunk_size)).cast("int")
-    chunked = kept.select(
-        "customer_id", "product_id", chunks.alias("chunks")
-    ).withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int"))
-    # Each row joins the key (customer, lower chunk, upper chunk) of every chunk pair it belongs to.
-    keyed = chunked.select(
-        "customer_id",
-        "product_id",
-        "chunk",
-        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"),
-    ).select(
-        "customer_id",
-        "product_id",
-        "chunk",
-        F.least("chunk", "other").alias("lo"),
-        F.greatest("chunk", "other").alias("hi"),
+    chunked = kept.select("customer_id", "product_id", F.ceil(size / F.lit(chunk_size)).cast("int").alias("chunks"))
+    chunked = chunked.withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int"))
+    # Chunk pair (lo, hi) of a customer joins the members of chunk lo with those
+    # of chunk hi: each row enters once as the lower member of every pair
+    # (chunk, hi >= chunk) and once as the upper member of every (lo <= chunk, chunk).
+    lower = chunked.select(
+        "customer_id", "product_id", F.col("chunk").alias("lo"),
+        F.explode(F.sequence(F.col("chunk"), F.col("chunks") - 1)).alias("hi"),
     )
-    left, right = keyed.alias("x"), keyed.alias("y")
-    joined = left.join(
-        right,
+    upper = chunked.select(
+        "customer_id", "product_id", F.explode(F.sequence(F.lit(0), F.col("chunk"))).alias("lo"),
+        F.col("chunk").alias("hi"),
+    )
+    # The join multiplies rows, so its input is spread over the full shuffle
+    # width rather than left to be coalesced by its (small) input size.
+    width = int(basket_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["customer_id", "lo", "hi"]
+    x = lower.repartition(width, *keys).alias("x")
+    y = upper.repartition(width, *keys).alias("y")
+    joined = x.join(
+        y,
         (F.col("x.customer_id") == F.col("y.customer_id"))
         & (F.col("x.lo") == F.col("y.lo"))
         & (F.col("x.hi") == F.col("y.hi"))
-        & (F.col("x.product_id") < F.col("y.product_id"))
-        # Within the key of two different chunks, pair only across them; the
-        # pairs inside one chunk come from that chunk's own key.
-        & ((F.col("x.chunk") != F.col("y.chunk")) | (F.col("x.lo") == F.col("x.hi"))),
+        # Inside one chunk every unordered pair is taken once.
+        & ((F.col("x.lo") != F.col("x.hi")) | (F.col("x.product_id") < F.col("y.product_id"))),
     )
     return (
-        joined.groupBy(F.col("x.product_id").alias("product_a"), F.col("y.product_id").alias("product_b"))
+        joined.groupBy(
+            F.least("x.product_id", "y.product_id").alias("product_a"),
+            F.greatest("x.product_id", "y.product_id").alias("product_b"),
+        )
         .agg(F.count(F.lit(1)).alias("num_customers"))
         .where(F.col("num_customers") >= min_customers)
     )
