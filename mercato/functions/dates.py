@@ -25,8 +25,9 @@ def parse_day(c: Column | str) -> Column:
     white space.  Other formats, impossible days (``2025-02-30``), empty strings
     and NULL give NULL instead of failing the job.
     """
-    day = F.regexp_extract(_col(c), DAY_PATTERN, 1)
-    return F.when(day != "", day.try_cast("date"))
+    # A failed match extracts "", which try_cast turns into NULL like any bad day;
+    # the expression mentions the regular expression once, so it runs once per use.
+    return F.regexp_extract(_col(c), DAY_PATTERN, 1).try_cast("date")
 
 
 def is_invalid_day(c: Column | str) -> Column:

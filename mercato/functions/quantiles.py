@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    values: DataFrame, group: str, value: str, fractions: Sequence[float], buckets: int = 512
+    values: DataFrame, group: str, value: str, fractions: Sequence[float], buckets: int = 128
 ) -> DataFrame:
     """``group, cuts``: per group, the exact percentile of ``value`` for each fraction.
 

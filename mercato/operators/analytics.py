@@ -151,18 +151,19 @@ def _long_measures(measures: DataFrame) -> DataFrame:
 def rfm_scores(sales: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary value per customer, scored 1-5 on exact quintile cut points.
 
-    The per-customer table is checkpointed to the shared checkpoint folder, so
-    the cut points and the scores are computed from one pass over the sales.
+    The per-customer table and the (three-row) cut-point table are
+    checkpointed to the shared checkpoint folder, so the sales are read once
+    and the cut points are computed once for the three scores.
     """
     measures = reliable_checkpoint(_rfm_measures(sales, as_of))
-    cuts = exact_percentiles(_long_measures(measures), "measure", "value", QUINTILES)
+    cuts = reliable_checkpoint(exact_percentiles(_long_measures(measures), "measure", "value", QUINTILES))
     return _score(measures, cuts)
 
 
 def approx_rfm_scores(sales: DataFrame, as_of=None, accuracy: int = 10_000) -> DataFrame:
     """RFM scores with cut points from a mergeable quantile sketch (rank error at most 1/accuracy)."""
     measures = reliable_checkpoint(_rfm_measures(sales, as_of))
-    cuts = approx_percentiles(_long_measures(measures), "measure", "value", QUINTILES, accuracy)
+    cuts = reliable_checkpoint(approx_percentiles(_long_measures(measures), "measure", "value", QUINTILES, accuracy))
     return _score(measures, cuts)
 
 

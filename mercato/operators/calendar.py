@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
@@ -60,18 +60,22 @@ ORDER BY year ASC NULLS LAST, month ASC NULLS LAST"""
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Monthly revenue with the previous calendar month's revenue and the growth in percent.
 
-    The previous month is found with an equi-join of the (small) monthly table
-    on ``month_index - 1``, so a gap in the calendar gives NULL rather than the
-    last month that happened to have sales.
+    The sales are scanned once into one row per month; the previous row of that
+    small table counts only when it is the immediately preceding calendar
+    month, so a gap gives NULL rather than the last month that had sales.
     """
     rev = line_cents()
     monthly = (
-        sales.where(F.col("date").isNotNull())
-        .groupBy(month_index("date").alias("m"))
+        sales.groupBy(month_index("date").alias("m"))
         .agg(F.sum(rev).alias("rev_total"), F.count(F.lit(1)).alias("num_transactions"))
+        .where(F.col("m").isNotNull())
+    )
+    # One row per calendar month with sales: a window over it is small.
+    by_month = Window.orderBy("m")
+    joined = monthly.withColumn(
+        "prev_total",
+        F.when(F.lag("m").over(by_month) == F.col("m") - 1, F.lag("rev_total").over(by_month)),
     )
-    prev = monthly.select((F.col("m") + 1).alias("m"), F.col("rev_total").alias("prev_total"))
-    joined = monthly.join(prev, "m", "left")
     return joined.select(
         ((F.col("m") - 1) / 12).cast("int").alias("year"),
         (F.pmod(F.col("m") - 1, F.lit(12)) + 1).cast("int").alias("month"),
