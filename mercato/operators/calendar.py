@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import DAY_NAMES_PT, day_name, month_index
+from mercato.operators.summaries import Summary
 from mercato.functions.money import line_cents, mean_money, rounded_quotient, to_money
 
 
@@ -37,15 +38,23 @@ FROM sales"""
 )
 
 
+def _finish_monthly_trends(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "year", "month", to_money("rev_total").alias("total_revenue"), F.col("rows").alias("num_transactions")
+    ).orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
+
+
+MONTHLY_TRENDS = Summary(
+    ("year", "month"),
+    ("rev_total", "rows"),
+    _finish_monthly_trends,
+    derived={"year": lambda: F.year("date"), "month": lambda: F.month("date")},
+)
+
+
 def monthly_trends(sales: DataFrame) -> DataFrame:
     """Revenue and transactions per calendar month in time order; NULL days form the last row."""
-    rev = line_cents()
-    return (
-        sales.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.sum(rev).alias("rev_total"), F.count(F.lit(1)).alias("num_transactions"))
-        .select("year", "month", to_money("rev_total").alias("total_revenue"), "num_transactions")
-        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
-    )
+    return MONTHLY_TRENDS.run(sales)
 
 
 MONTHLY_TRENDS_BODY = """SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,

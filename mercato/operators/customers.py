@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
+from mercato.operators.summaries import Summary
 from mercato.functions.money import cents, line_cents, mean_money, to_money
 from mercato.operators.sales import _describe, _sql_describe
 
@@ -21,23 +22,24 @@ TIER_NAMES = ("VIP", "Premium", "Regular")
 BASIC = "Basic"
 
 
-def customer_metrics(sales: DataFrame) -> DataFrame:
-    """Per customer: purchases, total and mean spend (rounded to cents), last day bought."""
-    rev = line_cents()
-    return sales.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("num_purchases"),
-        F.sum(rev).alias("rev_total"),
-        F.count(rev).alias("rev_n"),
-        F.max("date").alias("last_purchase"),
-    ).select(
+def _finish_customer_metrics(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
         "customer_id",
-        "num_purchases",
+        F.col("rows").alias("num_purchases"),
         to_money("rev_total").alias("total_spent"),
         mean_money("rev_total", "rev_n").alias("avg_ticket"),
-        "last_purchase",
+        F.col("last_day").alias("last_purchase"),
     )
 
 
+CUSTOMER_METRICS = Summary(("customer_id",), ("rows", "rev_total", "rev_n", "last_day"), _finish_customer_metrics)
+
+
+def customer_metrics(sales: DataFrame) -> DataFrame:
+    """Per customer: purchases, total and mean spend (rounded to cents), last day bought."""
+    return CUSTOMER_METRICS.run(sales)
+
+
 CUSTOMER_METRICS_BODY = f"""SELECT customer_id, count(*) AS num_purchases,
        CAST(sum(rev) AS DOUBLE) AS total_spent,
        {osql.rounded_quotient('sum(rev)', 'count(rev)')} AS avg_ticket,

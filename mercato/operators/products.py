@@ -6,29 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
+from mercato.operators.summaries import Summary
 from mercato.functions.money import cents, line_cents, mean_money, rounded_quotient, to_money
 
 
-def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` (product_id, product_name, category) groups with the most units sold.
+_PRODUCT_KEYS = ("product_id", "product_name", "category")
 
-    Ranked by units, not revenue; ties are broken by the keys, NULL first.
-    """
-    keys = ["product_id", "product_name", "category"]
+
+def _finish_top_products(grouped: DataFrame, k: int = 10) -> DataFrame:
     return (
-        sales.groupBy(*keys)
-        .agg(
-            F.sum("quantity").alias("total_sold"),
-            F.sum(line_cents()).alias("rev_total"),
-            F.count(F.lit(1)).alias("num_transactions"),
+        grouped.select(
+            *_PRODUCT_KEYS,
+            F.col("qty_total").cast("bigint").alias("total_sold"),
+            to_money("rev_total").alias("total_revenue"),
+            F.col("rows").alias("num_transactions"),
         )
-        .select(*keys, F.col("total_sold").cast("bigint").alias("total_sold"),
-                to_money("rev_total").alias("total_revenue"), "num_transactions")
-        .orderBy(F.desc_nulls_last("total_sold"), *[F.asc_nulls_first(c) for c in keys])
+        .orderBy(F.desc_nulls_last("total_sold"), *[F.asc_nulls_first(c) for c in _PRODUCT_KEYS])
         .limit(k)
     )
 
 
+TOP_PRODUCTS = Summary(_PRODUCT_KEYS, ("qty_total", "rev_total", "rows"), _finish_top_products)
+
+
+def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` (product_id, product_name, category) groups with the most units sold.
+
+    Ranked by units, not revenue; ties are broken by the keys, NULL first.
+    """
+    return Summary(TOP_PRODUCTS.keys, TOP_PRODUCTS.measures, lambda g: _finish_top_products(g, k)).run(sales)
+
+
 TOP_PRODUCTS_SQL = osql.with_sales(
     """SELECT product_id, product_name, category, CAST(sum(quantity) AS BIGINT) AS total_sold,
        CAST(sum(rev) AS DOUBLE) AS total_revenue, count(*) AS num_transactions
@@ -60,33 +68,33 @@ def product_performance(sales: DataFrame) -> DataFrame:
     Grouped by name, not id, so ids sharing a name are merged.  The mean price
     is over rows, not weighted by quantity.
     """
-    return _performance_rows(sales).orderBy(
+    return PRODUCT_PERFORMANCE.run(sales)
+
+
+def _performance_columns(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "category",
+        "product_name",
+        F.col("rows").alias("num_sales"),
+        F.col("qty_total").cast("bigint").alias("total_quantity"),
+        to_money("rev_total").alias("total_revenue"),
+        mean_money("price_total", "price_n").alias("avg_price"),
+        rounded_quotient("qty_total", "qty_n").alias("avg_quantity_per_sale"),
+    )
+
+
+def _finish_product_performance(grouped: DataFrame) -> DataFrame:
+    return _performance_columns(grouped).orderBy(
         F.asc_nulls_first("category"), F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name")
     )
 
 
+_PERFORMANCE_MEASURES = ("rows", "qty_total", "qty_n", "rev_total", "price_total", "price_n")
+PRODUCT_PERFORMANCE = Summary(("category", "product_name"), _PERFORMANCE_MEASURES, _finish_product_performance)
+
+
 def _performance_rows(sales: DataFrame) -> DataFrame:
-    rev, price = line_cents(), cents("price")
-    return (
-        sales.groupBy("category", "product_name")
-        .agg(
-            F.count(F.lit(1)).alias("num_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("quantity").alias("quantity_n"),
-            F.sum(rev).alias("rev_total"),
-            F.sum(price).alias("price_total"),
-            F.count(price).alias("price_n"),
-        )
-        .select(
-            "category",
-            "product_name",
-            "num_sales",
-            F.col("total_quantity").cast("bigint").alias("total_quantity"),
-            to_money("rev_total").alias("total_revenue"),
-            mean_money("price_total", "price_n").alias("avg_price"),
-            rounded_quotient("total_quantity", "quantity_n").alias("avg_quantity_per_sale"),
-        )
-    )
+    return Summary(("category", "product_name"), _PERFORMANCE_MEASURES, _performance_columns).run(sales)
 
 
 PRODUCT_PERFORMANCE_BODY = f"""SELECT category, product_name, count(*) AS num_sales,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import parse_day
+from mercato.operators.summaries import Summary
 from mercato.functions.money import cents, line_cents, line_revenue, mean_money, rounded_quotient, to_money
 
 PURCHASE_COLUMNS = (
@@ -53,22 +54,24 @@ def _money_measures() -> list:
     return [F.sum(rev).alias("rev_total"), F.count(rev).alias("rev_n")]
 
 
-def revenue_by_category(sales: DataFrame) -> DataFrame:
-    """Revenue, transactions, mean revenue and units per category, largest revenue first."""
-    grouped = sales.groupBy("category").agg(
-        *_money_measures(),
-        F.count(F.lit(1)).alias("num_transactions"),
-        F.sum("quantity").alias("total_quantity"),
-    )
+def _finish_revenue_by_category(grouped: DataFrame) -> DataFrame:
     return grouped.select(
         "category",
         to_money("rev_total").alias("total_revenue"),
-        "num_transactions",
+        F.col("rows").alias("num_transactions"),
         mean_money("rev_total", "rev_n").alias("avg_revenue"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
+        F.col("qty_total").cast("bigint").alias("total_quantity"),
     ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("category"))
 
 
+REVENUE_BY_CATEGORY = Summary(("category",), ("rev_total", "rows", "rev_n", "qty_total"), _finish_revenue_by_category)
+
+
+def revenue_by_category(sales: DataFrame) -> DataFrame:
+    """Revenue, transactions, mean revenue and units per category, largest revenue first."""
+    return REVENUE_BY_CATEGORY.run(sales)
+
+
 REVENUE_BY_CATEGORY_SQL = osql.with_sales(
     f"""SELECT category,
        CAST(sum(rev) AS DOUBLE) AS total_revenue,
@@ -80,22 +83,24 @@ ORDER BY total_revenue DESC NULLS LAST, category ASC NULLS FIRST"""
 )
 
 
-def sales_by_region(sales: DataFrame) -> DataFrame:
-    """Transactions, revenue, mean transaction value and units per region, largest revenue first."""
-    grouped = sales.groupBy("region").agg(
-        F.count(F.lit(1)).alias("num_transactions"),
-        *_money_measures(),
-        F.sum("quantity").alias("total_items_sold"),
-    )
+def _finish_sales_by_region(grouped: DataFrame) -> DataFrame:
     return grouped.select(
         "region",
-        "num_transactions",
+        F.col("rows").alias("num_transactions"),
         to_money("rev_total").alias("total_revenue"),
         mean_money("rev_total", "rev_n").alias("avg_transaction_value"),
-        F.col("total_items_sold").cast("bigint").alias("total_items_sold"),
+        F.col("qty_total").cast("bigint").alias("total_items_sold"),
     ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("region"))
 
 
+SALES_BY_REGION = Summary(("region",), ("rows", "rev_total", "rev_n", "qty_total"), _finish_sales_by_region)
+
+
+def sales_by_region(sales: DataFrame) -> DataFrame:
+    """Transactions, revenue, mean transaction value and units per region, largest revenue first."""
+    return SALES_BY_REGION.run(sales)
+
+
 SALES_BY_REGION_SQL = osql.with_sales(
     f"""SELECT region,
        count(*) AS num_transactions,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,8 @@ from mercato.functions.dates import parse_day
 from mercato.operators import calendar, customers, products, sales
 from mercato.operators.sales import enrich_sales
 from mercato.operators.synthetic import generate_sales as generate
-from mercato.session import scratch_path
+from mercato.operators.summaries import grouped_together, split_together
+from mercato.session import reliable_checkpoint, scratch_path
 from mercato.sources import tables
 from mercato.sources.files import csv_scan, csv_sink, parquet_sink
 
@@ -24,35 +24,36 @@ REPORTS = (
 )
 
 
-def write_sales_reports(purchases: DataFrame, out_dir: str, cache: bool = True) -> DataFrame:
+# The six reports of the main batch job, as summaries of the enriched sales.
+REPORT_SUMMARIES = {
+    "revenue_by_category": sales.REVENUE_BY_CATEGORY,
+    "top_products": products.TOP_PRODUCTS,
+    "sales_by_region": sales.SALES_BY_REGION,
+    "customer_metrics": customers.CUSTOMER_METRICS,
+    "monthly_trends": calendar.MONTHLY_TRENDS,
+    "product_performance": products.PRODUCT_PERFORMANCE,
+}
+
+
+def write_sales_reports(purchases: DataFrame, out_dir: str) -> DataFrame:
     """Enrich the export once and write the six reports as headered CSV under ``out_dir``.
 
-    Each report goes to ``out_dir/<report>`` and replaces what an earlier run
-    wrote there.  Returns ``report, num_rows``, counted by reading each folder
-    back, which also proves the files parse.
+    All six are computed by one aggregation with GROUPING SETS, so the export
+    is scanned and shuffled once.  That aggregate, far smaller than the export,
+    is checkpointed to the shared checkpoint folder and each report is read
+    from it.  Each report goes to ``out_dir/<report>`` and replaces what an
+    earlier run wrote there.  Returns ``report, num_rows``, counted by reading
+    each folder back, which also proves the files parse.
     """
     spark = purchases.sparkSession
-    enriched = enrich_sales(purchases)
-    if cache:
-        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = {
-            "revenue_by_category": sales.revenue_by_category(enriched),
-            "top_products": products.top_products(enriched),
-            "sales_by_region": sales.sales_by_region(enriched),
-            "customer_metrics": customers.customer_metrics(enriched),
-            "monthly_trends": calendar.monthly_trends(enriched),
-            "product_performance": products.product_performance(enriched),
-        }
-        written = []
-        for name in REPORTS:
-            report = reports[name]
-            path = f"{out_dir.rstrip('/')}/{name}"
-            csv_sink(report, path)
-            written.append((name, csv_scan(spark, path, schema=report.schema).count()))
-    finally:
-        if cache:
-            enriched.unpersist()
+    grouped = reliable_checkpoint(grouped_together(enrich_sales(purchases), REPORT_SUMMARIES))
+    reports = split_together(grouped, REPORT_SUMMARIES)
+    written = []
+    for name in REPORTS:
+        report = reports[name]
+        path = f"{out_dir.rstrip('/')}/{name}"
+        csv_sink(report, path)
+        written.append((name, csv_scan(spark, path, schema=report.schema).count()))
     return spark.createDataFrame(written, "report string, num_rows bigint")
 
 
