@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import reliable_checkpoint
+
 DEFAULT_MIN_CUSTOMERS = 3
 DEFAULT_CHUNK_SIZE = 512
 
@@ -82,14 +84,18 @@ def copurchase_pairs(
     purchases: DataFrame, min_customers: int = DEFAULT_MIN_CUSTOMERS, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
     """``product_a < product_b, num_customers`` for pairs held by at least ``min_customers`` baskets."""
-    return _pairs(baskets(purchases), min_customers, chunk_size)
+    return _pairs(reliable_checkpoint(baskets(purchases)), min_customers, chunk_size)
 
 
 def basket_rules(
     purchases: DataFrame, min_customers: int = DEFAULT_MIN_CUSTOMERS, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """Support, confidence and lift of both directions of every qualifying pair."""
-    rows = baskets(purchases)
+    """Support, confidence and lift of both directions of every qualifying pair.
+
+    The baskets feed the pairs, the per-item counts and the basket total, so
+    they are checkpointed once rather than derived from the sales three times.
+    """
+    rows = reliable_checkpoint(baskets(purchases))
     pairs = _pairs(rows, min_customers, chunk_size)
     items = item_customers(rows)
     n_baskets = rows.select(F.count_distinct("customer_id")).scalar()

@@ -78,8 +78,8 @@ def catalog_reconcile(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def union_sales_batches(*batches: DataFrame) -> DataFrame:
-    """Append export batches by column name and keep identical rows once (NULLs equal).
+def union_sales_batches(*batches: DataFrame, distinct: bool = True) -> DataFrame:
+    """Append export batches by column name; with ``distinct``, keep identical rows once (NULLs equal).
 
     Rows that share a transaction id but differ anywhere, such as corrections,
     all stay.  The de-duplication aggregates map-side first, so a row repeated
@@ -87,7 +87,8 @@ def union_sales_batches(*batches: DataFrame) -> DataFrame:
     """
     if not batches:
         raise ValueError("at least one batch is required")
-    return reduce(DataFrame.unionByName, batches).distinct()
+    appended = reduce(DataFrame.unionByName, batches)
+    return appended.distinct() if distinct else appended
 
 
 CATALOG_ENRICH_SQL = """SELECT p.*, c.product_name AS catalog_name, c.category AS catalog_category, c.base_price

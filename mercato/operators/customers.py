@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
-from mercato.operators.summaries import Summary
-from mercato.functions.money import cents, line_cents, mean_money, to_money
+from mercato.functions.money import cents, mean_money, to_money
 from mercato.operators.sales import _describe, _sql_describe
+from mercato.operators.summaries import Summary
 
 # Spend thresholds of the VIP, Premium and Regular tiers.
 DEFAULT_THRESHOLDS = (5000.0, 2000.0, 500.0)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
+from mercato.functions.money import mean_money, rounded_quotient, to_money
 from mercato.operators.summaries import Summary
-from mercato.functions.money import cents, line_cents, mean_money, rounded_quotient, to_money
 
 
 _PRODUCT_KEYS = ("product_id", "product_name", "category")

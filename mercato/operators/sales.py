@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from mercato.functions import oracle_sql as osql
 from mercato.functions.dates import parse_day
-from mercato.operators.summaries import Summary
 from mercato.functions.money import cents, line_cents, line_revenue, mean_money, rounded_quotient, to_money
+from mercato.operators.summaries import Summary
 
 PURCHASE_COLUMNS = (
     "transaction_id", "date", "customer_id", "product_id", "product_name",
@@ -300,12 +300,17 @@ def filter_sales(
     purchases: DataFrame,
     min_price: float = 100.0,
     columns: tuple[str, ...] = ("transaction_id", "customer_id", "product_id", "price"),
+    predicate=None,
 ) -> DataFrame:
     """Rows with a price strictly above ``min_price``, projected to ``columns``.
 
-    Both the predicate and the projection reach the Parquet scan.
+    ``predicate``, a Column or SQL condition, replaces the price rule when
+    given.  Both the predicate and the projection reach the Parquet scan.
     """
-    return purchases.where(F.col("price") > F.lit(min_price)).select(*columns)
+    condition = F.col("price") > F.lit(min_price) if predicate is None else predicate
+    if isinstance(condition, str):
+        condition = F.expr(condition)
+    return purchases.where(condition).select(*columns)
 
 
 FILTER_SALES_SQL = (

@@ -67,6 +67,35 @@ def final_state(spark: SparkSession, out_dir: str, output_mode: str, keys: Seque
     raise ValueError(f"unknown output mode {output_mode!r}")
 
 
+def run_stream(
+    df: DataFrame,
+    output_mode: str,
+    fmt: str = "console",
+    timeout: float | None = None,
+    checkpoint: str | None = None,
+    path: str | None = None,
+    query_name: str | None = None,
+    **options: str,
+) -> StreamingQuery:
+    """Start ``df`` into a sink and wait for it, at most ``timeout`` seconds.
+
+    The query processes the input available at start (``availableNow``) and
+    ends on its own; when the timeout passes first it is stopped, so a caller
+    never blocks forever.  ``memory`` sinks keep results on the driver and are
+    meant for small checks only.
+    """
+    writer = df.writeStream.outputMode(output_mode).format(fmt).options(**options).trigger(availableNow=True)
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    query = writer.start(path) if path is not None else writer.start()
+    finished = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()
+    if finished is False:
+        query.stop()
+    return query
+
+
 def start_events_table(
     events: DataFrame,
     table_dir: str,

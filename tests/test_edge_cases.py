@@ -156,3 +156,38 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sales.revenue_by_category(sales.enrich_sales(df.coalesce(1))).collect()
     many = sales.revenue_by_category(sales.enrich_sales(df.repartition(16))).collect()
     assert one == many
+
+
+def test_filter_with_custom_predicate(spark):
+    df = _purchases(spark, [("t1", "2025-01-01", "a", "P1", 1, 50.0, "R", "c"),
+                            ("t2", "2025-01-01", "b", "P2", 1, 150.0, "R", "c")])
+    assert [r.transaction_id for r in sales.filter_sales(df).collect()] == ["t2"]
+    assert [r.transaction_id for r in sales.filter_sales(df, predicate="customer_id = 'a'").collect()] == ["t1"]
+
+
+def test_union_keeps_or_drops_identical_rows(spark):
+    from mercato.operators.catalog import union_sales_batches
+
+    row = ("t1", "2025-01-01", "a", "P1", 1, 1.0, "R", "c")
+    first, second = _purchases(spark, [row, row]), _purchases(spark, [row])
+    assert union_sales_batches(first, second).count() == 1
+    assert union_sales_batches(first, second, distinct=False).count() == 3
+
+
+def test_run_stream_into_memory_sink(spark, scratch_dir):
+    import os
+
+    from mercato.streaming.aggregations import stream_word_count
+    from mercato.streaming.sinks import run_stream
+    from mercato.streaming.sources import stream_text_source
+
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as handle:
+        handle.write("to be or\nnot to be\n")
+    query = run_stream(stream_word_count(stream_text_source(spark, folder)), "complete", fmt="memory",
+                       timeout=120, query_name="word_count_check",
+                       checkpoint=os.path.join(scratch_dir, "checkpoint"))
+    counts = {r.word: r["count"] for r in spark.table("word_count_check").collect()}
+    assert not query.isActive
+    assert counts == {"to": 2, "be": 2, "or": 1, "not": 1}
