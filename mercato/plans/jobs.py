@@ -52,7 +52,8 @@ def write_sales_reports(purchases: DataFrame, out_dir: str) -> DataFrame:
     for name in REPORTS:
         report = reports[name]
         path = f"{out_dir.rstrip('/')}/{name}"
-        csv_sink(report, path)
+        # A rerun of the job replaces the reports it wrote before.
+        csv_sink(report, path, mode="overwrite")
         written.append((name, csv_scan(spark, path, schema=report.schema).count()))
     return spark.createDataFrame(written, "report string, num_rows bigint")
 

@@ -40,9 +40,13 @@ def csv_scan(
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV to the folder ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headered CSV to the folder ``path``.
+
+    By default an existing folder is an error; ``mode="overwrite"`` replaces
+    what an earlier run wrote there.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

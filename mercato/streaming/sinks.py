@@ -39,6 +39,7 @@ def start_batch_table(
     out = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again after a failure rewrites only its own folder.
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)

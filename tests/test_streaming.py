@@ -36,6 +36,7 @@ def test_stream_equals_batch(spark):
 
 
 def _event(ts: str, category: str = "c", price: float = 1.0, quantity: int = 1, event_id: int = 0):
+    """A made-up sale event for the tests."""
     return (event_id, ts, dt.datetime(2026, 12, 1), "P1", category, price, quantity, "R", None)
 
 
