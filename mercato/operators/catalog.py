@@ -106,3 +106,38 @@ CATALOG_RECONCILE_SQL = """SELECT coalesce(s.product_id, c.product_id) AS produc
 FROM (SELECT product_id, count(*) AS num_sales FROM purchases WHERE product_id IS NOT NULL GROUP BY product_id) s
 FULL OUTER JOIN (SELECT * FROM products WHERE product_id IS NOT NULL) c ON s.product_id = c.product_id"""
 UNION_SALES_BATCHES_SQL = "SELECT DISTINCT * FROM purchases"
+
+
+def _load_day(source_file):
+    """The load day folder of an export file, ``exports/<load day>/...``."""
+    return F.regexp_extract(source_file, r"^exports/([^/]+)/", 1)
+
+
+def corrected_sales(purchases: DataFrame) -> DataFrame:
+    """The export with corrections applied: each transaction as its latest file states it.
+
+    Exact repeats are kept once.  A transaction id delivered in several files
+    keeps only the rows of its latest file, ordered by load day, then
+    correction files (``.retificado``) after originals, then file name.  The
+    latest file per id comes from a grouped max, combined map-side, and a semi
+    join keeps that file's rows.
+    """
+    rows = purchases.distinct()
+    version = F.struct(
+        _load_day(F.col("source_file")).alias("day"),
+        F.col("source_file").endswith(".retificado").alias("correction"),
+        F.col("source_file").alias("file"),
+    )
+    latest = rows.groupBy("transaction_id").agg(F.max(version).alias("v")).select(
+        "transaction_id", F.col("v.file").alias("source_file")
+    )
+    return rows.join(latest, ["transaction_id", "source_file"], "left_semi").select(*purchases.columns)
+
+
+CORRECTED_SALES_SQL = r"""WITH r AS (SELECT DISTINCT * FROM purchases),
+l AS (SELECT transaction_id,
+             max({'day': regexp_extract(source_file, '^exports/([^/]+)/', 1),
+                  'correction': source_file LIKE '%.retificado',
+                  'file': source_file}).file AS source_file
+      FROM r GROUP BY transaction_id)
+SELECT r.* FROM r SEMI JOIN l ON r.transaction_id = l.transaction_id AND r.source_file = l.source_file"""

@@ -40,3 +40,52 @@ FROM (SELECT event_id, CASE WHEN json_valid(attrs) AND json_type(attrs) = 'OBJEC
 # Event time as a UTC instant, for the streaming reference SQL.
 EVENT_TS_SQL = (r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?') "
                 r"THEN TRY_CAST(replace(event_time, 'T', ' ') AS TIMESTAMP) END")
+
+
+# Candidate watermark delays: label and length in seconds.
+DEFAULT_DELAYS = (
+    ("1 minute", 60),
+    ("10 minutes", 600),
+    ("1 hour", 3600),
+    ("3 hours", 10800),
+    ("1 day", 86400),
+    ("3 days", 259200),
+)
+
+
+def watermark_coverage(events: DataFrame, delays=DEFAULT_DELAYS) -> DataFrame:
+    """For each candidate watermark delay, the events that arrive later than it.
+
+    Lateness is ``received_at`` minus the parsed event time; events without a
+    parseable time are left out.  Returns ``delay, delay_seconds,
+    timed_events, late_events, late_share`` from one aggregation, to choose the
+    delay of a watermarked stream.
+    """
+    timed = events.select(
+        ((F.unix_micros("received_at") - F.unix_micros(parse_event_time("event_time"))) / 1_000_000).alias("lateness")
+    ).where(F.col("lateness").isNotNull())
+    counts = timed.agg(
+        F.count(F.lit(1)).alias("timed"),
+        *[F.count_if(F.col("lateness") > seconds).alias(f"late_{i}") for i, (_, seconds) in enumerate(delays)],
+    )
+    rows = [
+        F.struct(
+            F.lit(label).alias("delay"),
+            F.lit(seconds).cast("bigint").alias("delay_seconds"),
+            F.col("timed").alias("timed_events"),
+            F.col(f"late_{i}").alias("late_events"),
+            F.try_divide(F.col(f"late_{i}"), F.col("timed")).alias("late_share"),
+        )
+        for i, (label, seconds) in enumerate(delays)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+WATERMARK_COVERAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{label}' AS delay, CAST({seconds} AS BIGINT) AS delay_seconds, count(*) AS timed_events,
+       count(*) FILTER (WHERE lateness > {seconds}) AS late_events,
+       count(*) FILTER (WHERE lateness > {seconds}) / count(*) AS late_share
+FROM (SELECT epoch_us(received_at) / 1e6 - epoch_us({EVENT_TS_SQL}) / 1e6 AS lateness FROM sale_events)
+WHERE lateness IS NOT NULL"""
+    for label, seconds in DEFAULT_DELAYS
+)

@@ -38,3 +38,11 @@ def union_sales_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_event_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.parse_event_attrs(tables.sale_events(spark, tables_dir))
+
+
+def corrected_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.corrected_sales(tables.purchases(spark, tables_dir))
+
+
+def watermark_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.watermark_coverage(tables.sale_events(spark, tables_dir))

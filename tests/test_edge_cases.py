@@ -191,3 +191,41 @@ def test_run_stream_into_memory_sink(spark, scratch_dir):
     counts = {r.word: r["count"] for r in spark.table("word_count_check").collect()}
     assert not query.isActive
     assert counts == {"to": 2, "be": 2, "or": 1, "not": 1}
+
+
+def test_corrections_replace_the_original_file(spark):
+    from mercato.operators.catalog import corrected_sales
+
+    def row(tx, qty, source):
+        return (tx, "2025-01-02", "a", "P1", "name", "c", qty, 1.0, "R", source)
+
+    rows = [
+        row("t1", 2, "exports/2025-01-02/vendas_000.csv"),
+        row("t1", 2, "exports/2025-01-02/vendas_000.csv"),
+        row("t1", 3, "exports/2025-01-02/vendas_000.csv.retificado"),
+        row("t2", 1, "exports/2025-01-02/vendas_001.csv"),
+        row("t2", 1, "exports/2025-01-02/vendas_001.csv"),
+        row("t3", 5, "exports/2025-01-02/vendas_001.csv"),
+        row("t3", 6, "exports/2025-01-04/vendas_000.csv"),
+    ]
+    got = sorted((r.transaction_id, r.quantity) for r in corrected_sales(spark.createDataFrame(rows, PURCHASES)).collect())
+    assert got == [("t1", 3), ("t2", 1), ("t3", 6)]
+
+
+def test_watermark_coverage_counts_late_arrivals(spark):
+    import datetime as dt
+
+    from mercato.operators.events import watermark_coverage
+    from mercato.sources.schemas import SALE_EVENTS
+
+    def event(ts, received):
+        return (1, ts, received, "P1", "c", 1.0, 1, "R", None)
+
+    rows = [
+        event("2026-12-01 00:00:00", dt.datetime(2026, 12, 1, 0, 0, 5)),
+        event("2026-12-01 00:00:00", dt.datetime(2026, 12, 1, 0, 30, 0)),
+        event("2026-12-01 00:00:00", dt.datetime(2026, 12, 3, 0, 0, 0)),
+        event("not a time", dt.datetime(2026, 12, 3, 0, 0, 0)),
+    ]
+    got = {r.delay: (r.timed_events, r.late_events) for r in watermark_coverage(spark.createDataFrame(rows, SALE_EVENTS)).collect()}
+    assert got["1 minute"] == (3, 2) and got["1 hour"] == (3, 1) and got["3 days"] == (3, 0)

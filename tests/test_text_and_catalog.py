@@ -27,6 +27,8 @@ CASES = {
     "unsold_products": (catalog_jobs.unsold_products, catalog.UNSOLD_PRODUCTS_SQL),
     "union_sales_batches": (catalog_jobs.union_sales_batches, catalog.UNION_SALES_BATCHES_SQL),
     "parse_event_attrs": (catalog_jobs.parse_event_attrs, events.PARSE_EVENT_ATTRS_SQL),
+    "corrected_sales": (catalog_jobs.corrected_sales, catalog.CORRECTED_SALES_SQL),
+    "watermark_coverage": (catalog_jobs.watermark_coverage, events.WATERMARK_COVERAGE_SQL),
 }
 SORTED = {"word_counts", "top_words_loose", "top_words_alpha", "top_words_sql"}
 
