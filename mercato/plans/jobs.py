@@ -89,3 +89,12 @@ GENERATOR_END_DAY = "2026-12-31"
 def generate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1000 synthetic sales over the catalog of ``tables_dir``."""
     return generate(spark, tables.products(spark, tables_dir), GENERATOR_SEED, GENERATOR_END_DAY)
+
+
+def generate_sales_at_export_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many synthetic sales as the export holds, for a load test at the export's size.
+
+    The row count comes from the Parquet footers, so it costs no scan.
+    """
+    n = tables.purchases(spark, tables_dir).count()
+    return generate(spark, tables.products(spark, tables_dir), GENERATOR_SEED, GENERATOR_END_DAY, n=n)

@@ -45,3 +45,12 @@ def test_category_weights_are_followed(spark):
     counts = {r.category: r["count"] for r in rows.groupBy("category").count().collect()}
     assert set(counts) == {cats[0], cats[1]}
     assert 0.70 < counts[cats[0]] / 8000 < 0.80
+
+
+def test_generator_at_export_scale_matches_the_export_size(spark):
+    from mercato.plans.jobs import generate_sales_at_export_scale
+
+    tables_dir = workload("sf0.001")
+    generated = generate_sales_at_export_scale(spark, tables_dir)
+    assert generated.count() == tables.purchases(spark, tables_dir).count()
+    assert generated.select("transaction_id").distinct().count() == generated.count()
