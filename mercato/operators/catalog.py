@@ -120,7 +120,8 @@ def corrected_sales(purchases: DataFrame) -> DataFrame:
     keeps only the rows of its latest file, ordered by load day, then
     correction files (``.retificado``) after originals, then file name.  The
     latest file per id comes from a grouped max, combined map-side, and a semi
-    join keeps that file's rows.
+    join keeps that file's rows; no group of rows is ever held in one task, so
+    a transaction id with very many rows does not overload a task.
     """
     rows = purchases.distinct()
     version = F.struct(
@@ -128,7 +129,9 @@ def corrected_sales(purchases: DataFrame) -> DataFrame:
         F.col("source_file").endswith(".retificado").alias("correction"),
         F.col("source_file").alias("file"),
     )
-    latest = rows.groupBy("transaction_id").agg(F.max(version).alias("v")).select(
+    # Repeats cannot change a maximum, so the latest file is taken from the raw
+    # rows, aggregated map-side, and the de-duplication runs only once.
+    latest = purchases.groupBy("transaction_id").agg(F.max(version).alias("v")).select(
         "transaction_id", F.col("v.file").alias("source_file")
     )
     return rows.join(latest, ["transaction_id", "source_file"], "left_semi").select(*purchases.columns)
