@@ -3,7 +3,8 @@
 Rows come from ``spark.range(n)``; every random draw is a hash of
 ``(seed, field, row id)``, so the same seed and parameters give the same rows
 however the work is partitioned, and generation needs no shuffle: the
-category and product lookups are broadcast joins against the catalog.
+category is drawn from an alias table of the (few) category weights, and the
+product is an equi-join against the broadcast catalog.
 """
 
 from __future__ import annotations
@@ -32,6 +33,27 @@ def uniform(seed: int, field: str, row_id) -> "F.Column":
     return bits.cast("double") / float(1 << _HASH_BITS)
 
 
+def alias_table(weights: Sequence[float]) -> tuple[list[float], list[int]]:
+    """Walker's alias table for drawing index i with probability ``weights[i] / sum(weights)``.
+
+    A draw takes a uniform slot s and a uniform u: it keeps s when
+    ``u < keep[s]`` and takes ``alias[s]`` otherwise, which is exact for any
+    weights and needs no search.
+    """
+    k = len(weights)
+    total = float(sum(weights))
+    scaled = [w * k / total for w in weights]
+    keep, alias = [1.0] * k, list(range(k))
+    small = [i for i, p in enumerate(scaled) if p < 1.0]
+    large = [i for i, p in enumerate(scaled) if p >= 1.0]
+    while small and large:
+        s, big = small.pop(), large.pop()
+        keep[s], alias[s] = scaled[s], big
+        scaled[big] -= 1.0 - scaled[s]
+        (small if scaled[big] < 1.0 else large).append(big)
+    return keep, alias
+
+
 def _pick(u, count) -> "F.Column":
     """An integer in [0, count) from a uniform draw."""
     return F.floor(u * count).cast("long")
@@ -62,14 +84,23 @@ def generate_sales(
     else:
         given = spark.createDataFrame(list(weights.items()), "category string, weight double")
         per_category = per_category.join(given, "category").where(F.col("weight") > 0)
-    # Cumulative weight ranges over the categories, which are few.
-    ordered = Window.orderBy("category")
-    total = F.sum("weight").over(Window.partitionBy())
-    ranges = per_category.select(
-        "category",
-        "n_products",
-        ((F.sum("weight").over(ordered) - F.col("weight")) / total).alias("lo"),
-        (F.sum("weight").over(ordered) / total).alias("hi"),
+    # One row per category: the catalog's categories are few, so their
+    # weights are read to build the alias table of the category draw.
+    categories = sorted((r.category, r.weight, r.n_products) for r in per_category.collect())
+    if not categories:
+        raise ValueError("the catalog has no product with a category and a base price")
+    keep, alias = alias_table([w for _, w, _ in categories])
+    names = F.array(*[F.lit(c) for c, _, _ in categories])
+    sizes = F.array(*[F.lit(n) for _, _, n in categories])
+
+    rows = spark.range(1, n + 1, numPartitions=num_partitions)
+    slot = _pick(uniform(seed, "category slot", F.col("id")), len(categories)) + 1
+    stays = uniform(seed, "category", F.col("id")) < F.element_at(F.array(*[F.lit(p) for p in keep]), slot.cast("int"))
+    chosen = F.when(stays, slot).otherwise(F.element_at(F.array(*[F.lit(a + 1) for a in alias]), slot.cast("int")))
+    with_category = rows.select(
+        "id",
+        F.element_at(names, chosen.cast("int")).alias("category"),
+        _pick(uniform(seed, "product", F.col("id")), F.element_at(sizes, chosen.cast("int"))).alias("idx"),
     )
     indexed = catalog.select(
         "product_id",
@@ -78,16 +109,6 @@ def generate_sales(
         "base_price",
         (F.row_number().over(Window.partitionBy("category").orderBy("product_id")) - 1).alias("idx"),
     )
-
-    rows = spark.range(1, n + 1, numPartitions=num_partitions).select(
-        F.col("id"),
-        uniform(seed, "category", F.col("id")).alias("u_category"),
-        uniform(seed, "product", F.col("id")).alias("u_product"),
-    )
-    ranges = broadcast_if_small(ranges, MAX_BROADCAST_ROWS)
-    with_category = rows.join(
-        ranges, (F.col("u_category") >= F.col("lo")) & (F.col("u_category") < F.col("hi"))
-    ).select("id", "category", _pick(F.col("u_product"), F.col("n_products")).alias("idx"))
     picked = with_category.join(broadcast_if_small(indexed, MAX_BROADCAST_ROWS), ["category", "idx"])
 
     id_ = F.col("id")

@@ -54,3 +54,16 @@ def test_generator_at_export_scale_matches_the_export_size(spark):
     generated = generate_sales_at_export_scale(spark, tables_dir)
     assert generated.count() == tables.purchases(spark, tables_dir).count()
     assert generated.select("transaction_id").distinct().count() == generated.count()
+
+
+def test_alias_table_gives_the_weights_back():
+    from mercato.operators.synthetic import alias_table
+
+    for weights in ([1.0], [3.0, 1.0, 0.5, 5.5], [1.0] * 7, [0.001, 1000.0, 2.0]):
+        keep, alias = alias_table(weights)
+        k, total = len(weights), sum(weights)
+        probability = [0.0] * k
+        for slot in range(k):
+            probability[slot] += keep[slot] / k
+            probability[alias[slot]] += (1 - keep[slot]) / k
+        assert all(abs(p - w / total) < 1e-12 for p, w in zip(probability, weights))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercato.plans import analytics, catalog, sales, text
+from mercato.plans import analytics, catalog, jobs, sales, text
 from tests.conftest import workload
 
 
@@ -16,7 +16,7 @@ def _plan(df) -> str:
     "job",
     [sales.revenue_by_category, sales.customer_segments, sales.region_share, sales.monthly_growth,
      text.word_count_report, catalog.catalog_enrich, analytics.copurchase_pairs, analytics.daily_revenue_series,
-     analytics.cohort_retention, analytics.data_quality],
+     analytics.cohort_retention, analytics.data_quality, jobs.generate_sales],
 )
 def test_no_python_evaluation_or_cartesian_product(spark, job):
     plan = _plan(job(spark, workload("sf0.001")))
