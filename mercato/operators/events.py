@@ -7,20 +7,36 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import parse_event_time
 
-# Typed fields of the attrs object.  installments must be a JSON integer; a
-# quoted number, a fraction or another type gives NULL for that field alone.
-ATTRS_SCHEMA = "channel string, installments int, coupon string"
+def _json_string(parsed, name: str):
+    """Field ``name`` of a parsed JSON object when its value is a JSON string."""
+    value = F.variant_get(parsed, f"$.{name}", "variant")
+    return F.when(F.to_json(value).startswith('"'), F.try_variant_get(parsed, f"$.{name}", "string"))
+
+
+def _json_int(parsed, name: str):
+    """Field ``name`` of a parsed JSON object when its value is a JSON integer that fits an int."""
+    value = F.variant_get(parsed, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == F.lit("BIGINT"), F.try_variant_get(parsed, f"$.{name}", "int"))
 
 
 def parse_event_attrs(events: DataFrame) -> DataFrame:
     """event_id with the channel, installments and coupon of the JSON attrs.
 
-    NULL or invalid JSON gives NULL in all three; missing keys give NULL and
-    extra keys are ignored.
+    channel and coupon are taken only when their JSON value is a string, and
+    installments only when it is a JSON integer that fits an int: a quoted
+    number, a fraction or another type gives NULL for that field alone.  NULL,
+    invalid JSON or a value that is not an object gives NULL in all three;
+    missing keys give NULL and extra keys are ignored.  The text is parsed once
+    into Spark's binary variant form and the fields are read from it.
     """
-    parsed = F.from_json("attrs", ATTRS_SCHEMA, {"mode": "PERMISSIVE"})
+    # A path into a value that is not an object reads NULL, so arrays and
+    # scalars need no separate check.
+    parsed = F.try_parse_json("attrs")
     return events.select("event_id", parsed.alias("a")).select(
-        "event_id", "a.channel", "a.installments", "a.coupon"
+        "event_id",
+        _json_string(F.col("a"), "channel").alias("channel"),
+        _json_int(F.col("a"), "installments").alias("installments"),
+        _json_string(F.col("a"), "coupon").alias("coupon"),
     )
 
 

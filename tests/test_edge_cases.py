@@ -229,3 +229,20 @@ def test_watermark_coverage_counts_late_arrivals(spark):
     ]
     got = {r.delay: (r.timed_events, r.late_events) for r in watermark_coverage(spark.createDataFrame(rows, SALE_EVENTS)).collect()}
     assert got["1 minute"] == (3, 2) and got["1 hour"] == (3, 1) and got["3 days"] == (3, 0)
+
+
+def test_event_attrs_take_typed_values_only(spark):
+    from mercato.operators.events import parse_event_attrs
+
+    # Made-up attribute payloads, including truncated and mistyped ones.
+    rows = [(1, '{"channel": "app", "installments": 3}'), (2, '{"channel": "app", "installments": "3"}'),
+            (3, '{"channel": "app", "'), (4, '{"channel": "web", "installments": 3.0, "coupon": "X", "extra": {"a": 1}}'),
+            (5, None), (6, '{"channel": 5, "coupon": null}'), (7, '[{"channel": "x"}]'),
+            (8, '{"installments": 12345678901}'), (9, '{"coupon": {"k": 1}, "installments": -2}')]
+    got = {r.event_id: (r.channel, r.installments, r.coupon)
+           for r in parse_event_attrs(spark.createDataFrame(rows, "event_id long, attrs string")).collect()}
+    assert got == {
+        1: ("app", 3, None), 2: ("app", None, None), 3: (None, None, None), 4: ("web", None, "X"),
+        5: (None, None, None), 6: (None, None, None), 7: (None, None, None), 8: (None, None, None),
+        9: (None, -2, None),
+    }
