@@ -32,14 +32,15 @@ def test_exact_percentiles_match_brute_force(spark):
     rows = [("a", float(i % 7)) for i in range(500)] + [("b", float(i * i)) for i in range(301)] + [("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = (0.0, 0.2, 0.37, 0.5, 0.8, 1.0)
-    got = {r.g: r.cuts for r in exact_percentiles(df, "g", "v", fractions, buckets=8).collect()}
-    for group in ("a", "b"):
-        values = sorted(v for g, v in rows if g == group and v is not None)
-        for q, cut in zip(fractions, got[group]):
-            pos = q * (len(values) - 1)
-            lo = int(pos)
-            hi = min(lo + 1, len(values) - 1)
-            assert abs(cut - (values[lo] + (pos - lo) * (values[hi] - values[lo]))) < 1e-9
+    for direct_limit in (0, 1_000_000):
+        got = {r.g: r.cuts for r in exact_percentiles(df, "g", "v", fractions, buckets=8, direct_limit=direct_limit).collect()}
+        for group in ("a", "b"):
+            values = sorted(v for g, v in rows if g == group and v is not None)
+            for q, cut in zip(fractions, got[group]):
+                pos = q * (len(values) - 1)
+                lo = int(pos)
+                hi = min(lo + 1, len(values) - 1)
+                assert abs(cut - (values[lo] + (pos - lo) * (values[hi] - values[lo]))) < 1e-9
 
 
 def test_approx_rfm_scores_stay_close_to_exact(spark):
