@@ -89,3 +89,36 @@ def test_window_bounds(spark):
     )
     rows = aggregations.stream_sales_window(events).orderBy("window_start").collect()
     assert [(r.window_start.second, r.num_sales) for r in rows] == [(0, 1), (10, 2)]
+
+
+def test_event_table_survives_a_restart_without_loss_or_repeats(spark, scratch_dir):
+    import time
+
+    landing = os.path.join(scratch_dir, "landing")
+    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    batches = [
+        [_event(f"2026-12-01 00:00:{i:02d}", event_id=i) for i in range(k * 10, k * 10 + 10)] for k in range(4)
+    ]
+    # The same event delivered twice stays twice.
+    batches[3].append(batches[3][0])
+
+    def start():
+        stream = stream_files(spark, os.path.join(landing, "*"), SALE_EVENTS, max_files_per_trigger=1)
+        return sinks.start_events_table(stream, table, checkpoint)
+
+    for i in (0, 1):
+        _write_batch(spark, os.path.join(landing, f"b{i}"), batches[i])
+    first = start()
+    deadline = time.time() + 120
+    while first.isActive and time.time() < deadline and not (first.lastProgress or {}).get("numInputRows"):
+        time.sleep(0.05)
+    first.stop()
+    for i in (2, 3):
+        _write_batch(spark, os.path.join(landing, f"b{i}"), batches[i])
+    second = start()
+    second.awaitTermination()
+    written = spark.read.parquet(table)
+    expected = spark.createDataFrame([row for batch in batches for row in batch], SALE_EVENTS)
+    assert written.drop("event_ts").exceptAll(expected).count() == 0
+    assert expected.exceptAll(written.drop("event_ts")).count() == 0
+    assert written.where(F.col("event_ts").isNull()).count() == 0
