@@ -27,6 +27,8 @@ TABLED = 0x3000
 STEADYING = 50
 #: The quantile of trusted documents, and how far beyond it a document may lie, in times its distance from the median.
 QUANTILE, BEYOND = 0.98, 3.0
+#: That distance starts from so many assumed documents of a wide spread, so few trusted ones don't set a tight limit.
+ASSUMED_DOCUMENTS, ASSUMED_SPREAD = 20, 0.25
 
 
 def character_classes() -> np.ndarray:
@@ -125,7 +127,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity and verdict of every document: doc_id, lang, perplexity, limit, kept.
 
     ``labels`` (doc_id, quality, toxic) names the trusted documents: quality 1
-    and not toxic.  A language without trusted documents takes the limit of all
+    and not toxic.  A language without trusted documents takes the median of all
     of them.  Reads ``doc_id``, ``text`` and ``lang``; other columns are
     ignored.  A NULL or empty text can't be judged and is not kept.  Without any
     trusted document every text with a character is kept.  Repeated rows stay
@@ -140,24 +142,20 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     mean = F.col("surprise") / F.col("n_scored")
     quantiles = F.percentile_approx(mean, [0.5, QUANTILE], 10_000)
     known = scored.where("trusted and n_scored > 0")
-    usual = known.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(quantiles.alias("own"))
-    overall = known.agg(quantiles.alias("overall"))
-    return limits_applied(scored, usual, overall)
-
-
-def limits_applied(scored: DataFrame, usual: DataFrame, overall: DataFrame) -> DataFrame:
-    """Compare each document with the quantiles of its language."""
-    (everywhere,) = overall.first()
-    middle, high = everywhere or (0.0, float("inf"))
-    quantiles = F.coalesce("own", F.array(F.lit(middle), F.lit(high)))
-    median, far = quantiles[0], quantiles[1]
+    usual = known.groupBy(F.coalesce("lang", F.lit("")).alias("__lang")).agg(
+        quantiles.alias("quantiles"), F.count("*").alias("n_trusted")
+    )
+    (anywhere,) = known.agg(quantiles[0]).first()
+    n_trusted = F.coalesce("n_trusted", F.lit(0))
+    median = F.coalesce(F.col("quantiles")[0], F.lit(anywhere))
+    own_spread = F.coalesce(F.col("quantiles")[1], median) - median
+    spread = (n_trusted * own_spread + ASSUMED_DOCUMENTS * ASSUMED_SPREAD) / (n_trusted + ASSUMED_DOCUMENTS)
+    limit = median + spread * (1 + BEYOND)
     steadied = (F.col("surprise") + STEADYING * median) / (F.col("n_scored") + STEADYING)
-    limit = median + (far - median) * (1 + BEYOND)
-    return scored.join(
-        usual.withColumnRenamed("lang", "__lang"), F.coalesce("lang", F.lit("")) == F.col("__lang"), "left"
-    ).select(
-        "doc_id", "lang",
+    return scored.join(usual, F.coalesce("lang", F.lit("")) == F.col("__lang"), "left").select(
+        "doc_id",
+        "lang",
         F.when(F.col("n_scored") > 0, F.exp(steadied)).alias("perplexity"),
         F.exp(limit).alias("limit"),
-        ((F.col("n_scored") > 0) & (steadied <= limit)).alias("kept"),
+        ((F.col("n_scored") > 0) & F.coalesce(steadied <= limit, F.lit(True))).alias("kept"),
     )
