@@ -20,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 LENGTH = 100
 ANCHOR = 32
@@ -131,16 +132,12 @@ def shared_windows(bodies: list[bytes], groups: np.ndarray, docs: np.ndarray, st
 def compared(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Repeated windows among different contexts of one anchor: doc, start, end.
 
-    ``firsts`` has the first occurrence of each context.  An anchor with more
-    than CONTEXTS_AT_ONCE of them is dealt into parts, and each two parts meet.
+    ``firsts`` has the first occurrence of each context, and the number of such
+    contexts (bodies) with the same anchor.  An anchor with more than
+    CONTEXTS_AT_ONCE of them is dealt into parts, and each two parts meet.
     """
-    # Counting through a column keeps the plan below the same as for the other uses of ``firsts``, so it runs once.
-    crowded = firsts.groupBy("anchor").agg(F.count_if(F.col("size") > 0).alias("n")).where("n > 1").select(
-        "anchor", F.ceil(F.col("n") / CONTEXTS_AT_ONCE).cast("int").alias("parts")
-    )
-    wanted = firsts.join(crowded, "anchor").groupBy("doc").agg(
-        F.collect_list(F.struct("anchor", "parts", "start", "size")).alias("places")
-    )
+    parts = F.ceil(F.col("bodies") / CONTEXTS_AT_ONCE).cast("int").alias("parts")
+    wanted = firsts.groupBy("doc").agg(F.collect_list(F.struct("anchor", parts, "start", "size")).alias("places"))
 
     part = F.pmod(F.xxhash64("doc", "start"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: (i != part) | (F.col("parts") == 1))
@@ -193,13 +190,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(
         F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
     )
-    rows = context_rows(texts).repartition("anchor", "body")
-    firsts = rows.groupBy("anchor", "body").agg(F.min(F.struct("doc", "start", "size", "again")).alias("first"))
-    repeated = rows.join(firsts, ["anchor", "body"]).where(
-        F.col("again") | (F.struct("doc", "start") != F.struct("first.doc", "first.start"))
-    ).select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
+    same = Window.partitionBy("anchor", "body").orderBy("doc", "start")
+    ranked = (  # one shuffle, by anchor, serves both windows and both uses
+        context_rows(texts).repartition("anchor")
+        .withColumn("nth", F.row_number().over(same))
+        .withColumn("bodies", F.count_if((F.col("nth") == 1) & ~F.col("again")).over(Window.partitionBy("anchor")))
+    )
+    repeated = ranked.where("again or nth > 1").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
     removed = (
-        repeated.unionByName(compared(texts, firsts.select("anchor", "first.doc", "first.start", "first.size")))
+        repeated.unionByName(compared(texts, ranked.where("nth = 1 and bodies > 1 and not again")))
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     )
 
