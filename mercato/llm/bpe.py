@@ -13,11 +13,14 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.batches import in_small_batches
+
 #: Words as the vocabulary expects them: contractions, letters, single digits, other marks.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -187,7 +190,7 @@ def tokenizer_columns(documents: DataFrame, text: Column, definition: str) -> tu
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = tokenizer()
         for texts in batches:
-            yield pd.Series([own.encode(t) for t in texts], dtype=object)
+            yield pd.Series([np.array(own.encode(t), np.int32) for t in texts], dtype=object)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -206,4 +209,4 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     Repeated rows stay repeated.
     """
     ids, decode = tokenizer_columns(documents, F.coalesce("text", F.lit("")), definition)
-    return documents.select("doc_id", ids.alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
+    return in_small_batches(documents).select("doc_id", ids.alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))

@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.batches import in_small_batches
+
 SEED = 5
 #: Share of an item's words that must be covered.
 COVERED = 0.6
@@ -102,7 +104,7 @@ def document_seeds(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
                 if len(at):
                     yield pd.DataFrame({"seed": found[at], "doc_id": doc_id, "copy": copy, "doc_at": at.astype(np.int32)})
 
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("copy")).where(
+    rows = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("copy")).where(
         "doc_id is not null and text is not null"
     )
     return rows.mapInPandas(seeds, "seed long, doc_id long, copy long, doc_at int")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.batches import in_small_batches
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -235,4 +237,4 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for pages in batches:
             yield pages.map(main_text)
 
-    return pages.select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))
+    return in_small_batches(pages).select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.batches import in_small_batches
+
 ORDER = 4
 ALPHABET = 40
 SYMBOL_GROUPS = [" ", "\n", ".", ",", "'’-", "\"“”„«»()", "!?¡¿", ":;", "#*$%&|<>"]
@@ -136,7 +138,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.groupBy("doc_id").agg(
         (F.bool_and(F.col("quality") == 1) & F.bool_and(F.coalesce("toxic", F.lit(0)) == 0)).alias("trusted")
     ).where("trusted")
-    own = documents.select("doc_id", "text", "lang")
+    own = in_small_batches(documents).select("doc_id", "text", "lang")
     model = train(own.join(trusted, "doc_id", "left_semi"))
     scored = surprise(own, model).drop("text").join(trusted, "doc_id", "left")
     mean = F.col("surprise") / F.col("n_scored")

@@ -83,12 +83,14 @@ def context_rows(texts: DataFrame) -> DataFrame:
                 parts.append((anchor, np.array(body, np.uint64).view(np.int64), np.full(len(start), doc), start, size))
             anchor, body, doc, start, size = map(np.concatenate, zip(*parts))
             order = np.lexsort((start, doc, body, anchor))
-            same = (np.diff(anchor[order], prepend=0) == 0) & (np.diff(body[order], prepend=0) == 0)
-            same[:1] = False
-            again = np.zeros(len(order), bool)
-            again[order] = same
+            new = (np.diff(anchor[order], prepend=0) != 0) | (np.diff(body[order], prepend=0) != 0)
+            new[:1] = True
+            lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]  # the first of each context
+            first, again = np.zeros(len(order), bool), np.zeros(len(order), bool)
+            first[order] = new
+            again[order] = (doc[order] != doc[lead]) | (start[order] != start[lead])  # not so for a repeated row
             frame = pd.DataFrame({"anchor": anchor, "body": body, "doc": doc, "start": start, "size": size, "again": again})
-            yield frame[~again]
+            yield frame[first]
             for doc, known in frame[again].groupby("doc"):
                 begin, end = merged(known["start"].to_numpy(), (known["start"] + known["size"]).to_numpy())
                 key = np.array([xxhash.xxh3_64_intdigest(f"{doc}:{b}") for b in begin], np.uint64).view(np.int64)
@@ -193,10 +195,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     same = Window.partitionBy("anchor", "body").orderBy("doc", "start")
     ranked = (  # one shuffle, by anchor, serves both windows and both uses
         context_rows(texts).repartition("anchor")
+        .withColumn("place", F.rank().over(same))  # 1 for a repeated row of the first document as well
         .withColumn("nth", F.row_number().over(same))
         .withColumn("bodies", F.count_if((F.col("nth") == 1) & ~F.col("again")).over(Window.partitionBy("anchor")))
     )
-    repeated = ranked.where("again or nth > 1").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
+    repeated = ranked.where("again or place > 1").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
     removed = (
         repeated.unionByName(compared(texts, ranked.where("nth = 1 and bodies > 1 and not again")))
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("removed"))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.batches import in_small_batches
 from mercato.llm.components import connected_components
 from mercato.session import reliable_checkpoint
 
@@ -28,7 +29,7 @@ HASH_SEED = 42
 #: Shingles hashed at a time, fingerprints of one node held by a task, and node pairs followed at a time.
 SHINGLES_AT_ONCE = 1 << 16
 NODE_SIZE = 100_000
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -57,7 +58,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
         for texts in batches:
             yield pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return documents.select("doc_id", hashed(F.coalesce("text", F.lit(""))).alias("fingerprint"))
+    return in_small_batches(documents).select("doc_id", hashed(F.coalesce("text", F.lit(""))).alias("fingerprint"))
 
 
 class Linked:
