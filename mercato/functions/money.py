@@ -53,7 +53,7 @@ def round_div(numerator: Column | str, denominator: Column | str) -> Column:
     num = _col(numerator).cast(_WIDE)
     den = _col(denominator).cast(_WIDE)
     magnitude = F.call_function("div", F.abs(num) * 2 + F.abs(den), F.abs(den) * 2)
-    return F.when(den != 0, F.signum(num) * F.signum(den) * magnitude.cast("double"))
+    return F.when(den != 0, F.signum(num) * F.signum(den) * magnitude.cast("double") + 0.0)  # no -0.0
 
 
 def rounded_quotient(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:

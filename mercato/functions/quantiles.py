@@ -23,7 +23,6 @@ def exact_percentiles(
     value: str,
     fractions: Sequence[float],
     buckets: int = 128,
-    direct_limit: int = 1_000_000,
 ) -> DataFrame:
     """``group, cuts``: per group, the exact percentile of ``value`` for each fraction.
 
@@ -36,21 +35,14 @@ def exact_percentiles(
         .groupBy(group, v.alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # When no group has more than direct_limit distinct values, Spark's exact
-    # percentile over (value, multiplicity) holds at most that many values in
-    # one task, which is bounded; larger groups take the bucketed path below.
-    largest = counted.groupBy(group).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= direct_limit:
-        return counted.groupBy(group).agg(
-            F.percentile("v", [float(q) for q in fractions], F.col("n")).alias("cuts")
-        )
     # Bucket boundaries over the distinct values, so every bucket holds about
-    # 1/buckets of them whatever their multiplicities are.
+    # 1/buckets of them whatever their multiplicities are.  There is one row of
+    # them for each group, a measure of the caller, so they are broadcast.
     probes = [i / buckets for i in range(1, buckets)]
     bounds = counted.groupBy(group).agg(
         F.percentile_approx("v", probes, 10 * buckets).alias("bounds")
     )
-    bucketed = counted.join(bounds, group).select(
+    bucketed = counted.join(F.broadcast(bounds), group).select(
         group, "v", "n", F.size(F.filter("bounds", lambda b: b < F.col("v"))).alias("bucket")
     )
     per_bucket = bucketed.groupBy(group, "bucket").agg(F.sum("n").alias("bucket_n"))

@@ -1,8 +1,7 @@
 """Joins of the sales export with the product catalog, and appending export batches.
 
-The catalog is a dimension of bounded size (thousands of rows), so it is
-broadcast after a cheap row-count check; a catalog beyond the limit falls back
-to a shuffled join.  Product ids match exactly: case and spaces matter.
+Spark broadcasts the catalog when its measured size allows and shuffles both
+sides otherwise.  Product ids match exactly: case and spaces matter.
 """
 
 from __future__ import annotations
@@ -12,15 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import broadcast_if_small
-
-# Largest catalog that is broadcast to every task.
-MAX_BROADCAST_CATALOG_ROWS = 1_000_000
-
-
-def _catalog(products: DataFrame, *columns: str) -> DataFrame:
-    return broadcast_if_small(products.select("product_id", *columns), MAX_BROADCAST_CATALOG_ROWS)
-
 
 def catalog_enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every sales row with catalog_name, catalog_category and base_price (NULL when unknown)."""
@@ -30,7 +20,6 @@ def catalog_enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
         F.col("category").alias("catalog_category"),
         "base_price",
     )
-    catalog = broadcast_if_small(catalog, MAX_BROADCAST_CATALOG_ROWS)
     return purchases.join(catalog, "product_id", "left").select(
         *purchases.columns, "catalog_name", "catalog_category", "base_price"
     )
@@ -38,12 +27,12 @@ def catalog_enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def known_product_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sales rows whose product is in the catalog (semi join: no catalog column is added)."""
-    return purchases.join(_catalog(products), "product_id", "left_semi").select(*purchases.columns)
+    return purchases.join(products.select("product_id"), "product_id", "left_semi").select(*purchases.columns)
 
 
 def orphan_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sales rows whose product id is not in the catalog; a NULL id is an orphan."""
-    return purchases.join(_catalog(products), "product_id", "left_anti").select(*purchases.columns)
+    return purchases.join(products.select("product_id"), "product_id", "left_anti").select(*purchases.columns)
 
 
 def unsold_products(products: DataFrame, purchases: DataFrame) -> DataFrame:

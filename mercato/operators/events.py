@@ -31,7 +31,11 @@ def parse_event_attrs(events: DataFrame) -> DataFrame:
     """
     # A path into a value that is not an object reads NULL, so arrays and
     # scalars need no separate check.
-    parsed = F.try_parse_json("attrs")
+    # The parser stops after the first value, so text behind it shows only when
+    # the whole is put inside an array and inside an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("attrs"), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("attrs"), F.lit("}")))
+    parsed = F.when(listed.isNotNull(), F.variant_get(held, "$.v", "variant"))
     return events.select("event_id", parsed.alias("a")).select(
         "event_id",
         _json_string(F.col("a"), "channel").alias("channel"),
@@ -56,6 +60,7 @@ FROM (SELECT event_id, CASE WHEN json_valid(attrs) AND json_type(attrs) = 'OBJEC
 # Event time as a UTC instant, for the streaming reference SQL.
 EVENT_TS_SQL = (r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?') "
                 r"THEN TRY_CAST(replace(event_time, 'T', ' ') AS TIMESTAMP) END")
+STREAM_EVENTS_TO_TABLE_SQL = f"SELECT *, {EVENT_TS_SQL} AS event_ts FROM sale_events"
 
 
 # Candidate watermark delays: label and length in seconds.

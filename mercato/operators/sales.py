@@ -172,9 +172,11 @@ def approx_distinct_counts(purchases: DataFrame, lg_k: int = SKETCH_LG_K) -> Dat
 
     HyperLogLog sketches merge map-side, so the cost stays one pass with a fixed
     few kilobytes of state per task however many distinct values there are.
+    Sketches skip empty strings, which therefore count separately as one value.
     """
     def estimate(c: str):
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
+        empty = F.coalesce(F.max((F.col(c) == "").cast("int")), F.lit(0))
+        return (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)) + empty).cast("bigint")
 
     return purchases.agg(
         F.count(F.lit(1)).alias("num_rows"),

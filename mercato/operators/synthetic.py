@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.session import broadcast_if_small
 
 # Sales regions used when no list is given.
 DEFAULT_REGIONS = ("Sudeste", "Sul", "Nordeste", "Norte", "Centro-Oeste")
@@ -23,7 +22,6 @@ CUSTOMER_RANGE = (100, 999)
 # Quantity bands by unit price: above 1000 sells 1-2 units, above 200 1-3, else 1-10.
 QUANTITY_BANDS = ((1000.0, 2), (200.0, 3))
 DEFAULT_MAX_QUANTITY = 10
-MAX_BROADCAST_ROWS = 1_000_000
 _HASH_BITS = 53
 
 
@@ -109,7 +107,7 @@ def generate_sales(
         "base_price",
         (F.row_number().over(Window.partitionBy("category").orderBy("product_id")) - 1).alias("idx"),
     )
-    picked = with_category.join(broadcast_if_small(indexed, MAX_BROADCAST_ROWS), ["category", "idx"])
+    picked = with_category.join(indexed, ["category", "idx"])
 
     id_ = F.col("id")
     price = F.col("base_price")

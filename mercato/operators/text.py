@@ -39,11 +39,18 @@ def top_words(lines: DataFrame, mode: str = "alpha", k: int = 20, column: str =
 
 
 def vocabulary_size(lines: DataFrame, modes: tuple[str, ...] = ("loose", "alpha"), column: str = "value") -> DataFrame:
-    """``mode, unique_words``: distinct words left after filtering, per mode."""
-    tokens = [word_tokens(lines, m, column, keep=()).select(F.lit(m).alias("mode"), "word") for m in modes]
-    return reduce(DataFrame.unionByName, tokens).groupBy("mode").agg(
-        F.count_distinct("word").alias("unique_words")
-    )
+    """``mode, unique_words``: distinct words left after filtering, one row per mode, also without any word.
+
+    The lines are read once for all modes.
+    """
+    def kept(mode: str):
+        words = F.filter(split_tokens(F.col(column), mode), lambda word: keep_token(word, mode))
+        return F.transform(words, lambda word: F.struct(F.lit(mode).alias("mode"), word.alias("word")))
+
+    tokens = lines.select(F.explode(F.concat(*map(kept, modes))).alias("t")).select("t.*")
+    counts = tokens.groupBy("mode").agg(F.count_distinct("word").alias("n"))
+    wanted = lines.sparkSession.createDataFrame([(m,) for m in modes], "mode string")
+    return wanted.join(counts, "mode", "left").select("mode", F.coalesce("n", F.lit(0)).alias("unique_words"))
 
 
 # Alpha-mode top words written as SQL over a named view of the lines.  The

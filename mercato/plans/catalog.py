@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.operators import catalog, events
 from mercato.sources import tables
@@ -30,10 +29,8 @@ def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_sales_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The regular export files and the correction files, appended and de-duplicated."""
-    purchases = tables.purchases(spark, tables_dir)
-    corrections = F.col("source_file").endswith(".retificado")
-    return catalog.union_sales_batches(purchases.where(~corrections), purchases.where(corrections))
+    """All export files, regular ones and corrections, as one table without repeated rows."""
+    return catalog.union_sales_batches(tables.purchases(spark, tables_dir))
 
 
 def parse_event_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:

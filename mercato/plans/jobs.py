@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import parse_day
@@ -12,7 +12,7 @@ from mercato.operators.synthetic import generate_sales as generate
 from mercato.operators.summaries import grouped_together, split_together
 from mercato.session import reliable_checkpoint, scratch_path
 from mercato.sources import tables
-from mercato.sources.files import csv_scan, csv_sink, parquet_sink
+from mercato.sources.files import csv_sink, parquet_sink
 
 REPORTS = (
     "revenue_by_category",
@@ -42,8 +42,8 @@ def write_sales_reports(purchases: DataFrame, out_dir: str) -> DataFrame:
     is scanned and shuffled once.  That aggregate, far smaller than the export,
     is checkpointed to the shared checkpoint folder and each report is read
     from it.  Each report goes to ``out_dir/<report>`` and replaces what an
-    earlier run wrote there.  Returns ``report, num_rows``, counted by reading
-    each folder back, which also proves the files parse.
+    earlier run wrote there.  Returns ``report, num_rows``, counted during the
+    write.  A name may hold a line break: read the files with ``multiline=True``.
     """
     spark = purchases.sparkSession
     grouped = reliable_checkpoint(grouped_together(enrich_sales(purchases), REPORT_SUMMARIES))
@@ -53,8 +53,9 @@ def write_sales_reports(purchases: DataFrame, out_dir: str) -> DataFrame:
         report = reports[name]
         path = f"{out_dir.rstrip('/')}/{name}"
         # A rerun of the job replaces the reports it wrote before.
-        csv_sink(report, path, mode="overwrite")
-        written.append((name, csv_scan(spark, path, schema=report.schema).count()))
+        written_rows = Observation(f"{name} rows")
+        csv_sink(report.observe(written_rows, F.count(F.lit(1)).alias("n")), path, mode="overwrite")
+        written.append((name, written_rows.get["n"]))
     return spark.createDataFrame(written, "report string, num_rows bigint")
 
 

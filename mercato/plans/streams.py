@@ -13,6 +13,9 @@ from mercato.session import scratch_path
 from mercato.streaming import aggregations, sinks
 from mercato.streaming.sources import stream_table
 
+#: Files of the event table in one micro-batch.
+FILES_AT_ONCE = 100
+
 
 def _run(spark: SparkSession, result: DataFrame, name: str, output_mode: str, keys=()) -> DataFrame:
     base = scratch_path(spark, name)
@@ -36,6 +39,23 @@ def stream_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_watermarked_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """10-second windows with a one-minute watermark; each window emitted once (append mode)."""
+    """10-second windows with a one-minute watermark; each window emitted once (append mode).
+
+    Windows that the watermark has not passed when the input ends stay open and are not returned.
+    """
     windows = aggregations.stream_watermarked_window(stream_table(spark, tables_dir, "sale_events"))
     return _run(spark, windows, "stream-watermarked-window", "append")
+
+
+def stream_events_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the sale events, with their parsed time, into a Parquet table through a restartable stream.
+
+    Files are taken a few at a time; a run that stops early goes on from its checkpoint when it is started again.
+    """
+    base = scratch_path(spark, "stream-events-to-table")
+    events = stream_table(spark, tables_dir, "sale_events", max_files_per_trigger=FILES_AT_ONCE)
+    query = sinks.start_events_table(events, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(f"{base}/table")

@@ -19,7 +19,7 @@ CSV_OPTIONS = {
 }
 # The reader turns a field equal to nullValue into NULL.  Unquoted empty fields
 # are NULL regardless; a marker that never occurs keeps quoted "" as an empty string.
-_READ_NULL_MARKER = "\u0000"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000"}
 
 
 def csv_scan(
@@ -31,7 +31,7 @@ def csv_scan(
     data; declare one for large inputs.  ``multiline`` allows line breaks inside
     quoted fields but stops files from being split across tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.option("multiLine", str(multiline).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")

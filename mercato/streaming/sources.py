@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mercato.sources.files import CSV_READ_OPTIONS
 from mercato.sources.schemas import TABLES
-from mercato.sources.tables import use_utc
+from mercato.sources.tables import table_path, use_utc
 
 
 def stream_files(
@@ -35,9 +36,14 @@ def stream_files(
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream table ``name`` of a workload folder: its ``<name>.parquet`` file and later arrivals."""
+    """Stream table ``name`` of a workload folder, stored as one file or as a folder of part files."""
+    path = table_path(tables_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return stream_files(spark, path, TABLES[name], max_files_per_trigger=max_files_per_trigger)
     return stream_files(
-        spark, tables_dir, TABLES[name], glob=f"{name}*.parquet", max_files_per_trigger=max_files_per_trigger
+        spark, tables_dir, TABLES[name], glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
     )
 
 
@@ -48,6 +54,4 @@ def stream_text_source(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def stream_csv_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headered CSV files arriving in ``path``, read with a declared schema."""
-    from mercato.sources.files import CSV_OPTIONS
-
-    return stream_files(spark, path, schema, fmt="csv", **CSV_OPTIONS)
+    return stream_files(spark, path, schema, fmt="csv", **CSV_READ_OPTIONS)
