@@ -98,21 +98,20 @@ WHERE stddev_revenue > 0 AND abs(daily_revenue - mean_revenue) > 3 * stddev_reve
 
 
 def _rfm_measures(sales: DataFrame, as_of=None) -> DataFrame:
-    """Per customer: days since the last purchase, purchases and exact spend."""
-    if as_of is None:
-        as_of = sales.select(F.max("date")).scalar()
-    else:
-        as_of = F.lit(as_of).cast("date")
-    per_customer = (
-        sales.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
+    """Per customer: days since the last purchase, purchases and exact spend.
+
+    The totals are checkpointed with the sales that name no customer, since the
+    latest day may be one of theirs; so the sales are read once.
+    """
+    totals = reliable_checkpoint(
+        sales.groupBy("customer_id").agg(
             F.max("date").alias("last_day"),
             F.count(F.lit(1)).alias("frequency"),
             F.sum(line_cents()).alias("spend"),
         )
     )
-    return per_customer.select(
+    as_of = totals.select(F.max("last_day")).scalar() if as_of is None else F.lit(as_of).cast("date")
+    return totals.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.datediff(as_of, F.col("last_day")).cast("int").alias("recency_days"),
         "frequency",
@@ -155,14 +154,14 @@ def rfm_scores(sales: DataFrame, as_of=None) -> DataFrame:
     checkpointed to the shared checkpoint folder, so the sales are read once
     and the cut points are computed once for the three scores.
     """
-    measures = reliable_checkpoint(_rfm_measures(sales, as_of))
+    measures = _rfm_measures(sales, as_of)
     cuts = reliable_checkpoint(exact_percentiles(_long_measures(measures), "measure", "value", QUINTILES))
     return _score(measures, cuts)
 
 
 def approx_rfm_scores(sales: DataFrame, as_of=None, accuracy: int = 10_000) -> DataFrame:
     """RFM scores with cut points from a mergeable quantile sketch (rank error at most 1/accuracy)."""
-    measures = reliable_checkpoint(_rfm_measures(sales, as_of))
+    measures = _rfm_measures(sales, as_of)
     cuts = reliable_checkpoint(approx_percentiles(_long_measures(measures), "measure", "value", QUINTILES, accuracy))
     return _score(measures, cuts)
 
@@ -188,9 +187,10 @@ def daily_revenue_series(sales: DataFrame, days: int = 7) -> DataFrame:
 
     The calendar runs from the first to the last sale day of all rows; each
     category gets every day of it through ``explode(sequence(...))`` on the
-    (small) list of categories, then the daily totals are joined in.
+    (small) list of categories, then the daily totals are joined in.  The totals
+    are checkpointed, so the sales are read once.
     """
-    daily = (
+    daily = reliable_checkpoint(
         sales.where(F.col("date").isNotNull())
         .groupBy("category", "date")
         .agg(F.coalesce(F.sum(line_cents()), F.lit(0).cast("long")).alias("rev"))

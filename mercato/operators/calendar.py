@@ -66,6 +66,30 @@ ORDER BY year ASC NULLS LAST, month ASC NULLS LAST"""
 )
 
 
+
+def _finish_monthly_category_trends(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "year", "month", "category", to_money("rev_total").alias("total_revenue"), F.col("rows").alias("num_transactions")
+    ).orderBy(*map(F.asc_nulls_last, ("year", "month", "category")))
+
+
+MONTHLY_CATEGORY_TRENDS = Summary(
+    ("year", "month", "category"), MONTHLY_TRENDS.measures, _finish_monthly_category_trends, MONTHLY_TRENDS.derived
+)
+
+
+def monthly_category_trends(sales: DataFrame) -> DataFrame:
+    """:func:`monthly_trends` for each category; months in which a category sold nothing are absent."""
+    return MONTHLY_CATEGORY_TRENDS.run(sales)
+
+
+MONTHLY_CATEGORY_TRENDS_SQL = osql.with_sales(
+    """SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, category,
+       CAST(sum(rev) AS DOUBLE) AS total_revenue, count(*) AS num_transactions
+FROM sales GROUP BY ALL ORDER BY year ASC NULLS LAST, month ASC NULLS LAST, category ASC NULLS LAST"""
+)
+
+
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Monthly revenue with the previous calendar month's revenue and the growth in percent.
 

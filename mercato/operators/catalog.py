@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -107,23 +107,19 @@ def corrected_sales(purchases: DataFrame) -> DataFrame:
 
     Exact repeats are kept once.  A transaction id delivered in several files
     keeps only the rows of its latest file, ordered by load day, then
-    correction files (``.retificado``) after originals, then file name.  The
-    latest file per id comes from a grouped max, combined map-side, and a semi
-    join keeps that file's rows; no group of rows is ever held in one task, so
-    a transaction id with very many rows does not overload a task.
+    correction files (``.retificado``) after originals, then file name.  Rows
+    without an id or a file name are left out, as no version of them is known.
+    The export is read and shuffled once, by transaction id.
     """
-    rows = purchases.distinct()
     version = F.struct(
         _load_day(F.col("source_file")).alias("day"),
         F.col("source_file").endswith(".retificado").alias("correction"),
         F.col("source_file").alias("file"),
     )
-    # Repeats cannot change a maximum, so the latest file is taken from the raw
-    # rows, aggregated map-side, and the de-duplication runs only once.
-    latest = purchases.groupBy("transaction_id").agg(F.max(version).alias("v")).select(
-        "transaction_id", F.col("v.file").alias("source_file")
-    )
-    return rows.join(latest, ["transaction_id", "source_file"], "left_semi").select(*purchases.columns)
+    known = purchases.where(F.col("transaction_id").isNotNull() & F.col("source_file").isNotNull())
+    rows = known.repartition("transaction_id").distinct()
+    latest = F.max(version).over(Window.partitionBy("transaction_id"))
+    return rows.withColumn("__latest", latest["file"]).where("source_file = __latest").drop("__latest")
 
 
 CORRECTED_SALES_SQL = r"""WITH r AS (SELECT DISTINCT * FROM purchases),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +14,26 @@ def data_quality(purchases: DataFrame) -> DataFrame:
 
     Rules: ``null_<column>`` per column, ``invalid_date``, ``nonpositive_quantity``,
     ``nonpositive_price``, ``repeated_row`` (rows minus distinct rows) and
-    ``repeated_transaction_id`` (rows minus distinct ids).  The per-row rules are
-    one aggregation; each repetition rule is one grouping whose copies are
-    combined map-side before the shuffle.
+    ``repeated_transaction_id`` (rows minus distinct ids).  The export is read
+    once: equal rows are counted first, map-side, then the rows of each
+    transaction id, and the rules are sums over those counts.
     """
     row_rules = {f"null_{c}": F.col(c).isNull() for c in purchases.columns}
     row_rules["invalid_date"] = is_invalid_day("date")
     row_rules["nonpositive_quantity"] = F.col("quantity") <= 0
     row_rules["nonpositive_price"] = F.col("price") <= 0
-    counted = purchases.agg(
-        *[F.count_if(cond).alias(name) for name, cond in row_rules.items()]
-    ).select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in row_rules]))
+    copies = F.col("__copies")
+    distinct_rows = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_id = distinct_rows.groupBy("transaction_id").agg(
+        *[F.sum(F.when(broken, copies).otherwise(0)).alias(rule) for rule, broken in row_rules.items()],
+        F.sum(copies - 1).alias("repeated_row"),
+        (F.sum(copies) - 1).alias("repeated_transaction_id"),
+    )
+    rules = [*row_rules, "repeated_row", "repeated_transaction_id"]
+    totals = per_id.agg(*[F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in rules])
+    return totals.select(
+        F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules]))
     )
-
-    def repeats(rule: str, keys: list[str]) -> DataFrame:
-        return (
-            purchases.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
-            .select(F.lit(rule).alias("rule"), "violations")
-        )
-
-    parts = [
-        counted,
-        repeats("repeated_row", purchases.columns),
-        repeats("repeated_transaction_id", ["transaction_id"]),
-    ]
-    return reduce(DataFrame.unionByName, parts).select("rule", F.col("violations").cast("bigint"))
 
 
 DATA_QUALITY_SQL = (

@@ -38,17 +38,28 @@ def top_words(lines: DataFrame, mode: str = "alpha", k: int = 20, column: str =
     return _counts(lines, mode, column).orderBy(F.desc("count"), F.asc("word")).limit(k)
 
 
+def _tokens_by_mode(lines: DataFrame, modes: tuple[str, ...], column: str) -> DataFrame:
+    """``mode, word`` for every token under each of ``modes``, from one scan of the lines."""
+    def kept(mode: str):
+        words = F.filter(split_tokens(F.col(column), mode), lambda word: keep_token(word, mode))
+        return F.transform(words, lambda word: F.struct(F.lit(mode).alias("mode"), word.alias("word")))
+
+    return lines.select(F.explode(F.concat(*map(kept, modes))).alias("t")).select("t.*")
+
+
+def word_counts_by_mode(
+    lines: DataFrame, modes: tuple[str, ...] = ("loose", "alpha"), column: str = "value"
+) -> DataFrame:
+    """``mode, word, count``: the full frequency table under each tokenization."""
+    return _tokens_by_mode(lines, modes, column).groupBy("mode", "word").count()
+
+
 def vocabulary_size(lines: DataFrame, modes: tuple[str, ...] = ("loose", "alpha"), column: str = "value") -> DataFrame:
     """``mode, unique_words``: distinct words left after filtering, one row per mode, also without any word.
 
     The lines are read once for all modes.
     """
-    def kept(mode: str):
-        words = F.filter(split_tokens(F.col(column), mode), lambda word: keep_token(word, mode))
-        return F.transform(words, lambda word: F.struct(F.lit(mode).alias("mode"), word.alias("word")))
-
-    tokens = lines.select(F.explode(F.concat(*map(kept, modes))).alias("t")).select("t.*")
-    counts = tokens.groupBy("mode").agg(F.count_distinct("word").alias("n"))
+    counts = _tokens_by_mode(lines, modes, column).groupBy("mode").agg(F.count_distinct("word").alias("n"))
     wanted = lines.sparkSession.createDataFrame([(m,) for m in modes], "mode string")
     return wanted.join(counts, "mode", "left").select("mode", F.coalesce("n", F.lit(0)).alias("unique_words"))
 
@@ -110,6 +121,10 @@ WORD_COUNTS_SQL = (f"SELECT word, count(*) AS count FROM ({WORD_TOKENS_ALPHA_SQL
 TOP_WORDS_LOOSE_SQL = (f"SELECT word, count(*) AS count FROM ({WORD_TOKENS_LOOSE_SQL}) "
                        "GROUP BY word ORDER BY count DESC, word LIMIT 20")
 TOP_WORDS_ALPHA_SQL = WORD_COUNTS_SQL + " LIMIT 20"
+WORD_COUNTS_BY_MODE_SQL = " UNION ALL ".join(
+    f"SELECT '{mode}' AS mode, word, count(*) AS count FROM ({_duck_tokens(mode)}) GROUP BY word"
+    for mode in ("loose", "alpha")
+)
 VOCABULARY_SIZE_SQL = (f"SELECT 'loose' AS mode, count(DISTINCT word) AS unique_words FROM ({WORD_TOKENS_LOOSE_SQL}) "
                        f"UNION ALL SELECT 'alpha', count(DISTINCT word) FROM ({WORD_TOKENS_ALPHA_SQL})")
 WORD_COUNT_REPORT_SQL = " UNION ALL ".join(

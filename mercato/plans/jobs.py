@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from mercato.functions.dates import parse_day
 from mercato.operators import calendar, customers, products, sales
 from mercato.operators.sales import enrich_sales
 from mercato.operators.synthetic import generate_sales as generate
 from mercato.operators.summaries import grouped_together, split_together
 from mercato.session import reliable_checkpoint, scratch_path
 from mercato.sources import tables
-from mercato.sources.files import csv_sink, parquet_sink
+from mercato.sources.files import csv_scan, csv_sink
+from mercato.sources.schemas import PURCHASES
 
 REPORTS = (
     "revenue_by_category",
@@ -59,18 +60,36 @@ def write_sales_reports(purchases: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(written, "report string, num_rows bigint")
 
 
+def _write_by_outcome(rows: DataFrame, accepted: Column, out_dir: str) -> DataFrame:
+    """Write ``rows`` once, to ``outcome=loaded`` and ``outcome=rejected`` below ``out_dir``; returns the loaded ones."""
+    told_apart = rows.withColumn("outcome", F.when(accepted, "loaded").otherwise("rejected"))
+    told_apart.write.partitionBy("outcome").parquet(out_dir)
+    return rows.sparkSession.read.schema(told_apart.schema).parquet(out_dir).where("outcome = 'loaded'").drop("outcome")
+
+
 def ingest(purchases: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed sales table and quarantine rows with invalid dates.
+    """Write the typed sales table and quarantine rows with invalid dates, in one pass over the export.
 
-    ``out_dir/sales`` receives every row whose date is a real yyyy-MM-dd day,
-    typed and with revenue; ``out_dir/quarantine`` receives the other rows with
-    their original values.  Returns the typed table as read back from storage.
+    ``out_dir/outcome=loaded`` receives every row whose date is a real
+    yyyy-MM-dd day, typed and with revenue; ``out_dir/outcome=rejected``
+    receives the others.  ``date_text`` holds the date as delivered in both.
+    Returns the typed table as read back from storage.
     """
-    spark = purchases.sparkSession
-    valid = parse_day("date").isNotNull()
-    parquet_sink(enrich_sales(purchases.where(valid)), f"{out_dir.rstrip('/')}/sales")
-    parquet_sink(purchases.where(~valid | F.col("date").isNull()), f"{out_dir.rstrip('/')}/quarantine")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/sales")
+    typed = enrich_sales(purchases.withColumn("date_text", F.col("date")))
+    return _write_by_outcome(typed, F.col("date").isNotNull(), out_dir).drop("date_text")
+
+
+def load_sales_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Load the sales export from headered CSV files into a typed table below ``out_dir``.
+
+    Records that do not fit the declared schema, such as those with a missing
+    field or a price that is no number, go to ``out_dir/outcome=rejected`` with
+    their text in column ``record``.  A date that names no day is NULL, and its
+    row stays.  Returns the enriched sales as read back from storage.
+    """
+    schema = StructType([*PURCHASES.fields, StructField("record", StringType())])
+    records = csv_scan(spark, csv_path, schema, multiline=True, rejected="record")
+    return _write_by_outcome(enrich_sales(records), F.col("record").isNull(), out_dir).drop("record")
 
 
 def sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

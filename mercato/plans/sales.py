@@ -68,6 +68,11 @@ def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.monthly_trends(_sales(spark, tables_dir))
 
 
+
+def monthly_category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.monthly_category_trends(_sales(spark, tables_dir))
+
+
 def monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.monthly_growth(_sales(spark, tables_dir))
 

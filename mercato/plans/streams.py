@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import scratch_path
+from mercato.sources.schemas import CSV_SALE_EVENTS
 from mercato.streaming import aggregations, sinks
-from mercato.streaming.sources import stream_table
+from mercato.streaming.sources import stream_csv_source, stream_table
 
-#: Files of the event table in one micro-batch.
+#: Files in one micro-batch.
 FILES_AT_ONCE = 100
 
 
@@ -38,6 +39,14 @@ def stream_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, windows, "stream-sales-window", "update", keys=("window_start", "category"))
 
 
+
+def stream_csv_sales_window(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The windows of :func:`stream_sales_window` over headered CSV files of sales in ``csv_dir``."""
+    events = stream_csv_source(spark, csv_dir, CSV_SALE_EVENTS, max_files_per_trigger=FILES_AT_ONCE)
+    windows = aggregations.stream_sales_window(events, time_column="timestamp")
+    return _run(spark, windows, "stream-csv-sales-window", "update", keys=("window_start", "category"))
+
+
 def stream_watermarked_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second windows with a one-minute watermark; each window emitted once (append mode).
 

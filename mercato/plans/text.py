@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import text
 from mercato.sources import tables
+from mercato.sources.files import text_scan
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_counts(tables.text_lines(spark, tables_dir), "alpha")
 
 
+
+def text_file_word_counts(spark: SparkSession, text_dir: str) -> DataFrame:
+    """Frequency tables of the plain text files in ``text_dir`` under the loose and alpha tokenizations."""
+    return text.word_counts_by_mode(text_scan(spark, text_dir))
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.vocabulary_size(tables.text_lines(spark, tables_dir))
 

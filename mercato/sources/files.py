@@ -23,16 +23,21 @@ CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000"}
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False,
+    rejected: str | None = None,
 ) -> DataFrame:
     """Read headered CSV written by :func:`csv_sink` (or any RFC 4180 file).
 
     Without a schema, types are inferred, which costs an extra pass over the
     data; declare one for large inputs.  ``multiline`` allows line breaks inside
-    quoted fields but stops files from being split across tasks.
+    quoted fields but stops files from being split across tasks.  ``rejected``
+    names a string column of the schema that takes the text of records which do
+    not fit the other columns; it is NULL for all others.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.option("multiLine", str(multiline).lower())
+    if rejected is not None:
+        reader = reader.option("columnNameOfCorruptRecord", rejected)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

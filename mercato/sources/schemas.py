@@ -55,6 +55,18 @@ SALE_EVENTS = StructType(
     ]
 )
 
+# Sale events as shops deliver them in CSV files.
+CSV_SALE_EVENTS = StructType(
+    [
+        StructField("timestamp", StringType()),
+        StructField("product_id", StringType()),
+        StructField("category", StringType()),
+        StructField("price", DoubleType()),
+        StructField("quantity", IntegerType()),
+        StructField("region", StringType()),
+    ]
+)
+
 # Lines of review notes, one row per line of a text file.
 TEXT_LINES = StructType(
     [

@@ -20,10 +20,10 @@ def stream_word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return words.groupBy("word").count()
 
 
-def _windowed(events: DataFrame, duration: str, watermark: str | None) -> DataFrame:
+def _windowed(events: DataFrame, duration: str, watermark: str | None, time_column: str) -> DataFrame:
     timed = events.withColumns(
         {
-            "event_ts": parse_event_time("event_time"),
+            "event_ts": parse_event_time(time_column),
             "revenue_cents": line_cents("quantity", "price"),
         }
     )
@@ -44,7 +44,9 @@ def _windowed(events: DataFrame, duration: str, watermark: str | None) -> DataFr
     )
 
 
-def stream_sales_window(events: DataFrame, duration: str = "10 seconds") -> DataFrame:
+def stream_sales_window(
+    events: DataFrame, duration: str = "10 seconds", time_column: str = "event_time"
+) -> DataFrame:
     """Sales count, revenue total and mean per tumbling event-time window and category.
 
     Windows are ``[start, start + duration)`` aligned to whole multiples of the
@@ -52,18 +54,18 @@ def stream_sales_window(events: DataFrame, duration: str = "10 seconds") -> Data
     watermark, so a late row still updates its window and the state keeps
     every window; :func:`stream_watermarked_window` bounds it.
     """
-    return _windowed(events, duration, None)
+    return _windowed(events, duration, None, time_column)
 
 
 def stream_watermarked_window(
-    events: DataFrame, duration: str = "10 seconds", delay: str = "1 minute"
+    events: DataFrame, duration: str = "10 seconds", delay: str = "1 minute", time_column: str = "event_time"
 ) -> DataFrame:
     """:func:`stream_sales_window` with bounded state.
 
     Rows later than ``delay`` behind the latest event time seen are dropped,
     and in append mode each window is emitted once, when it can no longer change.
     """
-    return _windowed(events, duration, delay)
+    return _windowed(events, duration, delay, time_column)
 
 
 # Reference SQL (DuckDB) for the final state of the two running aggregates.

@@ -52,6 +52,9 @@ def stream_text_source(spark: SparkSession, path: str, max_files_per_trigger: in
     return spark.readStream.option("maxFilesPerTrigger", int(max_files_per_trigger)).text(path)
 
 
-def stream_csv_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headered CSV files arriving in ``path``, read with a declared schema."""
-    return stream_files(spark, path, schema, fmt="csv", **CSV_READ_OPTIONS)
+def stream_csv_source(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Headered CSV files arriving in ``path``, read with a declared schema; quoted fields may hold line breaks."""
+    options = CSV_READ_OPTIONS | {"multiLine": "true"}
+    return stream_files(spark, path, schema, fmt="csv", max_files_per_trigger=max_files_per_trigger, **options)

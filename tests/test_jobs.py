@@ -52,7 +52,8 @@ def test_ingest_splits_valid_and_quarantined_rows(spark, scratch_dir):
     purchases = tables.purchases(spark, workload("odd"))
     out = os.path.join(scratch_dir, "ingest")
     typed = jobs.ingest(purchases, out)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    rejected = spark.read.schema(purchases.schema.add("date_text", "string")).parquet(os.path.join(out, "outcome=rejected"))
+    quarantine = rejected.withColumn("date", F.col("date_text")).drop("date_text")
     assert typed.count() + quarantine.count() == purchases.count()
     assert typed.where(F.col("date").isNull()).count() == 0
     assert quarantine.where(parse_day("date").isNotNull()).count() == 0

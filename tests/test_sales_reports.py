@@ -21,6 +21,7 @@ CASES = {
     "filter_sales": (jobs.filter_sales, sales.FILTER_SALES_SQL),
     "calendar_columns": (jobs.calendar_columns, calendar.CALENDAR_COLUMNS_SQL),
     "monthly_trends": (jobs.monthly_trends, calendar.MONTHLY_TRENDS_SQL),
+    "monthly_category_trends": (jobs.monthly_category_trends, calendar.MONTHLY_CATEGORY_TRENDS_SQL),
     "monthly_growth": (jobs.monthly_growth, calendar.MONTHLY_GROWTH_SQL),
     "weekday_pattern": (jobs.weekday_pattern, calendar.WEEKDAY_PATTERN_SQL),
     "day_of_month_pattern": (jobs.day_of_month_pattern, calendar.DAY_OF_MONTH_PATTERN_SQL),
@@ -36,7 +37,8 @@ CASES = {
     "product_catalog": (jobs.product_catalog, products.PRODUCT_CATALOG_SQL),
 }
 SORTED = {
-    "revenue_by_category", "sales_by_region", "sales_preview", "monthly_trends", "monthly_growth",
+    "revenue_by_category", "sales_by_region", "sales_preview", "monthly_trends", "monthly_category_trends",
+    "monthly_growth",
     "weekday_pattern", "day_of_month_pattern", "customer_segments", "top_customers", "top_products",
     "top_products_by_name", "product_performance",
 }
