@@ -31,6 +31,8 @@ STEADYING = 50
 QUANTILE, BEYOND = 0.98, 3.0
 #: That distance starts from so many assumed documents of a wide spread, so few trusted ones don't set a tight limit.
 ASSUMED_DOCUMENTS, ASSUMED_SPREAD = 20, 0.25
+#: Parts in which the documents of one language are compared with its limits.
+LANGUAGE_PARTS = 256
 
 
 def character_classes() -> np.ndarray:
@@ -148,13 +150,17 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
         quantiles.alias("quantiles"), F.count("*").alias("n_trusted")
     )
     (anywhere,) = known.agg(quantiles[0]).first()
+    # Most documents may share one language, so each language's documents are dealt into parts.
+    part = F.pmod(F.xxhash64("doc_id", "surprise"), F.lit(LANGUAGE_PARTS))
+    usual = usual.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
+    of_language = (F.coalesce("lang", F.lit("")) == F.col("__lang")) & (part == F.col("__part"))
     n_trusted = F.coalesce("n_trusted", F.lit(0))
     median = F.coalesce(F.col("quantiles")[0], F.lit(anywhere))
     own_spread = F.coalesce(F.col("quantiles")[1], median) - median
     spread = (n_trusted * own_spread + ASSUMED_DOCUMENTS * ASSUMED_SPREAD) / (n_trusted + ASSUMED_DOCUMENTS)
     limit = median + spread * (1 + BEYOND)
     steadied = (F.col("surprise") + STEADYING * median) / (F.col("n_scored") + STEADYING)
-    return scored.join(usual, F.coalesce("lang", F.lit("")) == F.col("__lang"), "left").select(
+    return scored.join(usual, of_language, "left").select(
         "doc_id",
         "lang",
         F.when(F.col("n_scored") > 0, F.exp(steadied)).alias("perplexity"),
