@@ -53,18 +53,29 @@ KNOWN_LICENCES = [
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$"
 
 
-def canonical_text(text: Column) -> Column:
-    """``text`` without copyright lines, case, punctuation and variant spellings; words split by one space."""
-    words = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
-    words = F.concat(F.lit(" "), F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def plain_lines(text: Column) -> Column:
+    """``text`` in lower case without copyright lines and punctuation; line breaks stay."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def one_spelling(words: Column) -> Column:
+    """Words of :func:`plain_lines` with one spelling for equivalent words, split by one space."""
+    words = F.concat(F.lit(" "), F.regexp_replace(words, r"[ \n]+", " "), F.lit(" "))
     for variant, kept in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {kept} "))
     return F.trim(F.regexp_replace(words, " +", " "))
 
 
+def canonical_text(text: Column) -> Column:
+    """``text`` without copyright lines, case, punctuation and variant spellings; words split by one space."""
+    return one_spelling(plain_lines(text))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts as a table (licence, text)."""
-    return spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    # Literals rather than a local list, so Spark knows how small the table is and sends it to the documents.
+    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in KNOWN_LICENCES]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def licence_matches(documents: DataFrame, licences: DataFrame) -> DataFrame:
@@ -84,15 +95,15 @@ def licence_matches(documents: DataFrame, licences: DataFrame) -> DataFrame:
         .select("licence", digest)
         .distinct()
     )
-    lines = F.split("text", "\n")
-    units = F.concat(
-        F.array(F.struct(F.col("text").alias("unit"), F.lit(True).alias("whole"))),
-        F.transform(lines, lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole"))),
-    )
+    def units(plain: Column) -> Column:
+        lines = F.transform(F.split(plain, "\n"), lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole")))
+        return F.concat(F.array(F.struct(plain.alias("unit"), F.lit(True).alias("whole"))), lines)
+
+    # The array of one element makes Spark compute the plain text once, not once for each use.
     found = (
-        documents.select("doc_id", F.explode(units).alias("part"))
-        .select("doc_id", "part.whole", canonical_text(F.col("part.unit")).alias("canonical"))
-        .where(F.col("canonical") != "")
+        documents.where("text is not null")
+        .select("doc_id", F.explode(F.flatten(F.transform(F.array(plain_lines(F.col("text"))), units))).alias("part"))
+        .select("doc_id", "part.whole", one_spelling(F.col("part.unit")).alias("canonical"))
         .select("doc_id", "whole", digest)
         .join(known, "digest")
     )
