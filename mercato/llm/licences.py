@@ -7,8 +7,16 @@ known licences.  Only entire texts match: a whole document, or a whole line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
+
+from mercato.llm.batches import in_small_batches
 
 #: Spellings that licence comparison treats as equal, and the one kept.
 EQUIVALENT_SPELLINGS = {
@@ -50,25 +58,26 @@ KNOWN_LICENCES = [
     ),
 ]
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$"
-
+COPYRIGHT_LINE = re.compile(r"^[^\w\n]*(?:copyright|\(c\)|©).*$", re.MULTILINE)
+PUNCTUATION = re.compile(r"[^\w\n]+")
+SPELLING = re.compile(rf"\b(?:{'|'.join(EQUIVALENT_SPELLINGS)})\b")
 
-def plain_lines(text: Column) -> Column:
-    """``text`` in lower case without copyright lines and punctuation; line breaks stay."""
-    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
 
+def canonical_texts(text: str) -> list[str]:
+    """The canonical form of the whole ``text``, then that of each of its lines."""
+    plain = PUNCTUATION.sub(" ", COPYRIGHT_LINE.sub("", text.lower().replace("_", " ")))
+    units = (" ".join(unit.split()) for unit in (plain, *plain.split("\n")))
+    return [SPELLING.sub(lambda found: EQUIVALENT_SPELLINGS[found[0]], unit) for unit in units]
 
-def one_spelling(words: Column) -> Column:
-    """Words of :func:`plain_lines` with one spelling for equivalent words, split by one space."""
-    words = F.concat(F.lit(" "), F.regexp_replace(words, r"[ \n]+", " "), F.lit(" "))
-    for variant, kept in EQUIVALENT_SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {kept} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
 
-
-def canonical_text(text: Column) -> Column:
-    """``text`` without copyright lines, case, punctuation and variant spellings; words split by one space."""
-    return one_spelling(plain_lines(text))
+@F.pandas_udf(ArrayType(BinaryType()))
+def canonical_digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The digest of each of :func:`canonical_texts`; NULL for those without a word."""
+    for texts in batches:
+        yield pd.Series(
+            [[hashlib.sha256(t.encode("utf-8", "replace")).digest() if t else None for t in canonical_texts(text)] for text in texts],
+            dtype=object,
+        )
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -88,25 +97,21 @@ def licence_matches(documents: DataFrame, licences: DataFrame) -> DataFrame:
     empty once copyright lines are gone.  Repeated rows with the same doc_id
     are counted together.
     """
-    digest = F.sha2(F.col("canonical"), 256).alias("digest")
     known = (
-        licences.select("licence", canonical_text(F.col("text")).alias("canonical"))
-        .where(F.col("canonical") != "")
-        .select("licence", digest)
+        licences.where("text is not null")
+        .select("licence", canonical_digests("text")[0].alias("digest"))
+        .where("digest is not null")
         .distinct()
     )
-    def units(plain: Column) -> Column:
-        lines = F.transform(F.split(plain, "\n"), lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole")))
-        return F.concat(F.array(F.struct(plain.alias("unit"), F.lit(True).alias("whole"))), lines)
-
-    # The array of one element makes Spark compute the plain text once, not once for each use.
     found = (
-        documents.where("text is not null")
-        .select("doc_id", F.explode(F.flatten(F.transform(F.array(plain_lines(F.col("text"))), units))).alias("part"))
-        .select("doc_id", "part.whole", one_spelling(F.col("part.unit")).alias("canonical"))
-        .select("doc_id", "whole", digest)
+        in_small_batches(documents)
+        .where("text is not null")
+        .select("doc_id", canonical_digests("text").alias("digests"))
+        # The outer form, as for the plain one Spark adds a filter that computes the digests once more.
+        .select("doc_id", F.posexplode_outer("digests").alias("place", "digest"))
         .join(known, "digest")
     )
+    whole = F.col("place") == 0
     return found.groupBy("doc_id", "licence").agg(
-        F.count_if(~F.col("whole")).alias("n_lines"), F.bool_or("whole").alias("whole_text")
+        F.count_if(~whole).alias("n_lines"), F.bool_or(whole).alias("whole_text")
     )
