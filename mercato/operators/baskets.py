@@ -95,7 +95,10 @@ def basket_rules(
     The baskets feed the pairs, the per-item counts and the basket total, so
     they are checkpointed once rather than derived from the sales three times.
     """
-    rows = reliable_checkpoint(baskets(purchases))
+    return _rules(reliable_checkpoint(baskets(purchases)), min_customers, chunk_size)
+
+
+def _rules(rows: DataFrame, min_customers: int, chunk_size: int) -> DataFrame:
     pairs = _pairs(rows, min_customers, chunk_size)
     items = item_customers(rows)
     n_baskets = rows.select(F.count_distinct("customer_id")).scalar()
@@ -121,6 +124,39 @@ def basket_rules(
     )
 
 
+def product_recommendations(
+    purchases: DataFrame, k: int = 5, min_customers: int = DEFAULT_MIN_CUSTOMERS, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
+    """The ``k`` products that each customer is most likely to buy next: customer_id, rank, product_id, score.
+
+    ``score`` is the highest confidence of a rule from a product in the basket
+    to one outside it.  Of an antecedent's rules, best first, a basket of n
+    products needs the first ``k + n`` only: at least k of them lead outside the
+    basket, and every later rule ranks behind those.  Rules are joined by
+    doubling ranges of their place, so a small basket meets few of them.
+    """
+    rows = reliable_checkpoint(baskets(purchases))
+    best_first = Window.partitionBy("antecedent").orderBy(F.desc("confidence"), "consequent")
+    rules = (
+        _rules(rows, min_customers, chunk_size)
+        .select("antecedent", "consequent", "confidence", F.row_number().over(best_first).alias("place"))
+        .withColumn("range", F.floor(F.log2("place")).cast("int"))
+    )
+    needed = F.lit(k) + F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    wanted = rows.select("customer_id", F.col("product_id").alias("antecedent"), needed.alias("needed")).withColumn(
+        "range", F.explode(F.sequence(F.lit(0), F.floor(F.log2("needed")).cast("int")))
+    )
+    scores = (
+        wanted.join(rules, ["antecedent", "range"])
+        .where(F.col("place") <= F.col("needed"))
+        .groupBy("customer_id", F.col("consequent").alias("product_id"))
+        .agg(F.max("confidence").alias("score"))
+        .join(rows, ["customer_id", "product_id"], "left_anti")
+    )
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "product_id", "score")
+
+
 _BASKETS_SQL = """b AS (SELECT DISTINCT customer_id, product_id FROM purchases
        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
 p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS num_customers
@@ -137,3 +173,12 @@ SELECT r.antecedent, r.consequent, r.num_customers,
        r.num_customers / ia.n AS confidence,
        (r.num_customers / ia.n) / (ic.n / n.n) AS lift
 FROM r JOIN i ia ON ia.product_id = r.antecedent JOIN i ic ON ic.product_id = r.consequent, n"""
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH {_BASKETS_SQL},
+i AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+r AS (SELECT product_a AS antecedent, product_b AS consequent, num_customers FROM p
+      UNION ALL SELECT product_b, product_a, num_customers FROM p),
+s AS (SELECT b.customer_id, r.consequent AS product_id, max(r.num_customers / i.n) AS score
+      FROM b JOIN r ON r.antecedent = b.product_id JOIN i ON i.product_id = b.product_id GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score
+FROM s ANTI JOIN b USING (customer_id, product_id) QUALIFY rank <= 5"""

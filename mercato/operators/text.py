@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.text import ALPHA_WORD, ASCII_SPACE, UNICODE_SPACE, keep_token, split_tokens
+from mercato.session import reliable_checkpoint
 
 
 def word_tokens(lines: DataFrame, mode: str, column: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -64,6 +65,21 @@ def vocabulary_size(lines: DataFrame, modes: tuple[str, ...] = ("loose", "alpha"
     return wanted.join(counts, "mode", "left").select("mode", F.coalesce("n", F.lit(0)).alias("unique_words"))
 
 
+def note_word_weights(lines: DataFrame, file: str = "file_name", column: str = "value") -> DataFrame:
+    """``file_name, word, count, num_files, tf_idf``: what each file is about, by its loose words.
+
+    ``tf_idf`` is the word's count in the file times the logarithm of all files
+    over those that hold the word.  The counts are checkpointed, since both the
+    files per word and the result come from them.
+    """
+    counts = reliable_checkpoint(word_tokens(lines, "loose", column, keep=(file,)).groupBy(file, "word").count())
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("num_files"))
+    n_files = lines.select(F.count_distinct(file)).scalar()
+    return counts.join(files, "word").select(
+        file, "word", "count", "num_files", (F.col("count") * F.log(n_files / F.col("num_files"))).alias("tf_idf")
+    )
+
+
 # Alpha-mode top words written as SQL over a named view of the lines.  The
 # patterns travel as named parameters so the regex text reaches Spark unchanged.
 TOP_WORDS_SQL_TEXT = """
@@ -132,3 +148,7 @@ WORD_COUNT_REPORT_SQL = " UNION ALL ".join(
     f"word, count FROM ({sql})"
     for variant, sql in (("loose", TOP_WORDS_LOOSE_SQL), ("alpha", TOP_WORDS_ALPHA_SQL), ("sql", TOP_WORDS_ALPHA_SQL))
 )
+NOTE_WORD_WEIGHTS_SQL = f"""WITH w AS (SELECT file_name, word, count(*) AS count
+      FROM text_lines JOIN ({WORD_TOKENS_LOOSE_SQL}) USING (line_id) GROUP BY ALL)
+SELECT file_name, word, count, count(*) OVER (PARTITION BY word) AS num_files,
+       count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS tf_idf FROM w"""

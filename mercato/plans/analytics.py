@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, baskets, quality
+from mercato.operators import analytics, baskets, quality, versions
 from mercato.operators.sales import enrich_sales
 from mercato.sources import tables
 
@@ -51,3 +51,11 @@ def copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_rules(tables.purchases(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_recommendations(tables.purchases(spark, tables_dir))
+
+
+def month_close_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.month_close_revisions(_sales(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mercato.operators import calendar, customers, products, sales
+from mercato.operators import calendar, customers, products, sales, versions
 from mercato.operators.sales import enrich_sales
 from mercato.operators.synthetic import generate_sales as generate
 from mercato.operators.summaries import grouped_together, split_together
@@ -101,6 +101,24 @@ def ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(tables.purchases(spark, tables_dir), scratch_path(spark, "ingest"))
 
 
+def write_clean_sales(purchases: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Write the trusted sales table and quarantine unusable rows, in one write.
+
+    ``out_dir/outcome=loaded`` receives one cleaned row per transaction;
+    ``out_dir/outcome=rejected`` receives those without a valid date, quantity or
+    price, their original values in ``delivered`` and the reasons in ``problems``.
+    Returns the trusted table as read back from storage.
+    """
+    cleaned = versions.clean_sales(purchases, catalog)
+    return _write_by_outcome(cleaned, F.size("problems") == 0, out_dir).drop("problems", "delivered")
+
+
+def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_clean_sales(
+        tables.purchases(spark, tables_dir), tables.products(spark, tables_dir), scratch_path(spark, "clean-sales")
+    )
+
+
 # Parameters of the registered generator run: the export's last day and a fixed seed.
 GENERATOR_SEED = 42
 GENERATOR_END_DAY = "2026-12-31"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import scratch_path
 from mercato.sources.schemas import CSV_SALE_EVENTS
+from mercato.sources.tables import products
 from mercato.streaming import aggregations, sinks
 from mercato.streaming.sources import stream_csv_source, stream_table
 
@@ -47,6 +48,13 @@ def stream_csv_sales_window(spark: SparkSession, csv_dir: str) -> DataFrame:
     return _run(spark, windows, "stream-csv-sales-window", "update", keys=("window_start", "category"))
 
 
+def stream_price_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sales per product of the sale events, compared with list prices (update mode)."""
+    events = stream_table(spark, tables_dir, "sale_events", max_files_per_trigger=FILES_AT_ONCE)
+    watched = aggregations.stream_price_watch(events, products(spark, tables_dir))
+    return _run(spark, watched, "stream-price-watch", "update", keys=("hour_start", "product_id"))
+
+
 def stream_watermarked_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second windows with a one-minute watermark; each window emitted once (append mode).
 

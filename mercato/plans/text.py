@@ -49,3 +49,7 @@ def top_words_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count_report(spark, tables.text_lines(spark, tables_dir), 20)
+
+
+def note_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.note_word_weights(tables.text_lines(spark, tables_dir))

@@ -68,7 +68,34 @@ def stream_watermarked_window(
     return _windowed(events, duration, delay, time_column)
 
 
-# Reference SQL (DuckDB) for the final state of the two running aggregates.
+def stream_price_watch(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per product and UTC hour, and how their prices compare with the catalog's.
+
+    ``price_ratio`` is revenue over what the same units cost at list price: 1 is
+    list price, 0.6 is 40% off.  An event delivered again counts once, however
+    late, so the state keeps every event id.  Events without a usable time,
+    price, quantity or list price are left out.
+    """
+    listed = products.where("base_price is not null").select("product_id", "base_price")
+    usable = (
+        events.select("event_id", "product_id", "quantity", "price", parse_event_time("event_time").alias("event_ts"))
+        .where("event_ts is not null and price is not null and quantity is not null")
+        .join(listed, "product_id")
+        .dropDuplicates(["event_id"])
+    )
+    totals = usable.groupBy(F.window("event_ts", "1 hour")["start"].alias("hour_start"), "product_id").agg(
+        F.count(F.lit(1)).alias("num_sales"),
+        F.sum("quantity").alias("units"),
+        F.sum(line_cents("quantity", "price")).alias("paid"),
+        F.sum(line_cents("quantity", "base_price")).alias("listed"),
+    )
+    return totals.select(
+        "hour_start", "product_id", "num_sales", "units", to_money("paid").alias("revenue"),
+        F.try_divide(F.col("paid").cast("double"), F.col("listed")).alias("price_ratio"),
+    )
+
+
+# Reference SQL (DuckDB) for the final state of the running aggregates.
 STREAM_WORD_COUNT_SQL = """SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word"""
 
@@ -81,3 +108,10 @@ STREAM_SALES_WINDOW_SQL = f"""SELECT time_bucket(INTERVAL 10 SECOND, ts) AS wind
 FROM (SELECT {_EVENT_TS_SQL} AS ts, category,
              CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) AS rev FROM sale_events)
 WHERE ts IS NOT NULL GROUP BY ALL"""
+STREAM_PRICE_WATCH_SQL = f"""SELECT date_trunc('hour', ts) AS hour_start, product_id, count(*) AS num_sales,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(quantity * paid) AS DOUBLE) AS revenue,
+       CAST(sum(quantity * paid) AS DOUBLE) / NULLIF(CAST(sum(quantity * listed) AS DOUBLE), 0) AS price_ratio
+FROM (SELECT DISTINCT ON (event_id) {_EVENT_TS_SQL} AS ts, product_id, quantity, CAST(price AS DECIMAL(18,2)) AS paid,
+             CAST(base_price AS DECIMAL(18,2)) AS listed
+      FROM sale_events JOIN (SELECT product_id, base_price FROM products) USING (product_id))
+WHERE ts IS NOT NULL AND paid IS NOT NULL AND quantity IS NOT NULL AND listed IS NOT NULL GROUP BY ALL"""
