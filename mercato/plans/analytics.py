@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, baskets, quality, versions
+from mercato.operators import analytics, baskets, forecast, quality, versions
 from mercato.operators.sales import enrich_sales
 from mercato.sources import tables
 
@@ -59,3 +59,7 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_close_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.month_close_revisions(_sales(spark, tables_dir))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(_sales(spark, tables_dir))
