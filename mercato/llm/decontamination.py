@@ -158,6 +158,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, covered: float = CO
             tiled_words(*np.array([(p["doc_at"], p["item_at"]) for p in pair], np.int64).T) for pair in places
         ], dtype="int32")
 
+    # Otherwise Spark tiles every pair twice, for the filter on the coverage and for the result.
+    tiled = tiled.asNondeterministic()
     pairs = shared.groupBy("doc_id", "copy", "item_id", "item_words").agg(
         F.collect_list(F.struct("doc_at", "item_at")).alias("places")
     )
