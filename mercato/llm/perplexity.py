@@ -141,11 +141,12 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
         (F.bool_and(F.col("quality") == 1) & F.bool_and(F.coalesce("toxic", F.lit(0)) == 0)).alias("trusted")
     ).where("trusted")
     own = in_small_batches(documents).select("doc_id", "text", "lang")
-    model = train(own.join(trusted, "doc_id", "left_semi"))
-    scored = surprise(own, model).drop("text").join(trusted, "doc_id", "left")
+    examples = own.join(trusted, "doc_id", "left_semi")
+    model = train(examples)
+    scored = surprise(own, model).drop("text")
     mean = F.col("surprise") / F.col("n_scored")
     quantiles = F.percentile_approx(mean, [0.5, QUANTILE], 10_000)
-    known = scored.where("trusted and n_scored > 0")
+    known = surprise(examples, model).where("n_scored > 0")
     usual = known.groupBy(F.coalesce("lang", F.lit("")).alias("__lang")).agg(
         quantiles.alias("quantiles"), F.count("*").alias("n_trusted")
     )
