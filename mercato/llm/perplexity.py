@@ -1,33 +1,44 @@
-"""Quality by perplexity under a Kneser-Ney n-gram model of trusted text.
+"""Quality by perplexity under a Kneser-Ney model of trusted text, and by words that mark toxic text.
 
-The model sees characters as ALPHABET classes, four at a time.  Its counts are
-gathered from all trusted documents, and as there are never more than
-ALPHABET ** 4 different n-grams, its table has a fixed greatest size and can be
-sent to every task.  A document is kept unless its perplexity lies beyond what
-trusted documents of its language reach.
+The model counts word n-grams of trusted documents.  Its log-probabilities are
+kept as one value for each n-gram, such that the values of all n-grams in a text
+add up to the text's log-probability.  So each document's n-grams are joined with
+the model once, and neither side has to fit into one machine.  Some labelled
+documents are held out of the model: they show where to draw the limits.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mercato.llm.batches import in_small_batches
+from mercato.llm.decontamination import BASE, WordHashes
+from mercato.session import reliable_checkpoint
 
-ORDER = 4
-ALPHABET = 40
-SYMBOL_GROUPS = [" ", "\n", ".", ",", "'’-", "\"“”„«»()", "!?¡¿", ":;", "#*$%&|<>"]
-CAPITAL, LETTER, DIGIT, OTHER, EDGE = 26, 27, 28, 38, 39
-#: Code points with a class of their own; those above are letters.
-TABLED = 0x3000
+ORDER = 3
+#: Hashes of an n-gram's words; shorter ones begin with NONE.
+WORDS = [f"w{i}" for i in range(1, ORDER + 1)]
+NONE, START, END = 0, 1, 2
+TOKEN = re.compile(r"\w+|[^\w\s]+")
+#: Words whose n-grams are counted at a time.
+WORDS_AT_ONCE = 200_000
 
-#: A document counts as so many more characters of its language's usual perplexity, which steadies short texts.
-STEADYING = 50
-#: The quantile of trusted documents, and how far beyond it a document may lie, in times its distance from the median.
+#: One in so many labelled documents is held out of the model.
+HELD_OUT = 5
+#: A language has limits of its own if so many of its held-out documents are of the unwanted kind.
+ENOUGH_UNWANTED = 10
+#: A document counts as so many more words of its language's usual perplexity, which steadies short texts.
+STEADYING = 10
+#: Without unwanted examples: the quantile of trusted documents, and how far beyond it a document may lie, in times
+#: its distance from the median.
 QUANTILE, BEYOND = 0.98, 3.0
 #: That distance starts from so many assumed documents of a wide spread, so few trusted ones don't set a tight limit.
 ASSUMED_DOCUMENTS, ASSUMED_SPREAD = 20, 0.25
@@ -35,136 +46,235 @@ ASSUMED_DOCUMENTS, ASSUMED_SPREAD = 20, 0.25
 LANGUAGE_PARTS = 256
 
 
-def character_classes() -> np.ndarray:
-    """The class of each code point below TABLED: the 26 letters, capitals, other letters, digits, marks."""
-    classes = np.full(TABLED + 1, OTHER, np.uint8)
-    for code in range(TABLED):
-        char = chr(code)
-        if "a" <= char <= "z":
-            classes[code] = code - ord("a")
-        elif char.isalpha():
-            classes[code] = CAPITAL if char.isupper() else LETTER
-        elif char.isdigit():
-            classes[code] = DIGIT
-    for group, marks in enumerate(SYMBOL_GROUPS, DIGIT + 1):
-        for mark in marks:
-            classes[ord(mark)] = group
-    classes[TABLED] = LETTER
-    return classes
-
-
-def ngram_codes(text: str, classes: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each character of ``text``; the text's start counts as edges."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    padded = np.concatenate([np.full(ORDER - 1, EDGE, np.uint8), classes[np.minimum(points, TABLED)]]).astype(np.int32)
-    codes = padded[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        codes += padded[ORDER - 1 - back : len(padded) - back] * np.int32(ALPHABET**back)
-    return codes
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    """The hashes of a text's words and marks in order, between START and END."""
+    words = TOKEN.findall(text.lower())
+    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)).view(np.int64)
+    return np.concatenate([np.full(ORDER - 1, START), found, [END]])
+
+
+def ngrams(words: np.ndarray, order: int) -> np.ndarray:
+    """The n-grams of ``order`` words, one column each, with NONE in the first rows if they are short."""
+    first = 1 if order == 1 else 0
+    size = len(words) - first - order + 1
+    rows = [words[first + i : first + i + size] for i in range(order)]
+    return np.stack([np.full(size, NONE)] * (ORDER - order) + rows)
+
+
+def counted(grams: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of each group, their groups and their numbers."""
+    key = group.astype(np.uint64)
+    for words in grams:
+        key = (key ^ (key >> np.uint64(29))) * BASE + words.view(np.uint64)
+    _, first, n = np.unique(key, return_index=True, return_counts=True)
+    return grams[:, first], group[first], n
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the column ``text``: code, n."""
+    """How often each n-gram of ORDER words occurs in the column ``text``: WORDS, n."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, total = character_classes(), np.zeros(ALPHABET**ORDER, np.int64)
+        hashes = WordHashes()
         for batch in batches:
-            for text in batch["text"]:
-                codes, n = np.unique(ngram_codes(text, classes), return_counts=True)
-                total[codes] += n
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"code": found, "n": total[found]})
+            grams = np.concatenate([ngrams(word_hashes(text, hashes), ORDER) for text in batch["text"]], axis=1)
+            found, _, n = counted(grams, np.zeros(grams.shape[1], np.int64))
+            yield pd.DataFrame({**dict(zip(WORDS, found, strict=True)), "n": n})
 
-    return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{w} long" for w in WORDS) + ", n long"
+    return texts.select("text").mapInPandas(count, schema).groupBy(*WORDS).agg(F.sum("n").alias("n"))
+
+
+def document_ngrams(documents: DataFrame) -> DataFrame:
+    """The different n-grams of 1 to ORDER words of each text: copy, WORDS, n, n_words (of the whole text)."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            held: list[tuple[int, np.ndarray]] = []
+            size = 0
+            for copy, text in zip(batch["copy"], batch["text"], strict=True):
+                held.append((copy, word_hashes(text, hashes)))
+                size += len(held[-1][1])
+                if size >= WORDS_AT_ONCE:
+                    yield from frames(held)
+                    held, size = [], 0
+            if held:
+                yield from frames(held)
 
+    def frames(held: list[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        copies = np.array([copy for copy, _ in held], np.int64)
+        n_words = np.array([len(words) - ORDER for _, words in held], np.int32)
+        for order in range(1, ORDER + 1):
+            each = [ngrams(words, order) for _, words in held]
+            number = np.repeat(np.arange(len(held)), [grams.shape[1] for grams in each])
+            found, at, n = counted(np.concatenate(each, axis=1), number)
+            yield pd.DataFrame({
+                "copy": copies[at], **dict(zip(WORDS, found, strict=True)), "n": n.astype(np.int32), "n_words": n_words[at],
+            })
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney log-probabilities of the last character given those before.
+    schema = "copy long, " + ", ".join(f"{w} long" for w in WORDS) + ", n int, n_words int"
+    return documents.select("copy", "text").mapInPandas(rows, schema)
 
-    ``counts`` has one axis for each character of the n-gram.  Lower orders use
-    the number of different characters seen before instead of counts.  Each
-    order takes one discount for n-grams seen once, twice, and more often.
+
+def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Interpolated modified Kneser-Ney model of ``trusted`` (column ``text``): gains, rests and a number.
+
+    A word's log-probability after others is that number, the log-probability of
+    an unknown word, plus the gains of the n-grams that end with the word and the
+    rests of those that end just before it.  Both tables have WORDS and value.
+    Lower orders use the number of different words seen before instead of counts.
+    Each order takes one discount for n-grams seen once, twice, and more often.
     """
-    size = counts.shape[-1]
-    levels = [counts]
-    while levels[0].ndim > 1:
-        levels.insert(0, np.count_nonzero(levels[0], axis=0))
-    lower = np.full(size, 1 / size)
-    for seen in levels:
-        n1, n2, n3, n4 = (np.count_nonzero(seen == k) or 1 for k in (1, 2, 3, 4))
+    levels = [reliable_checkpoint(ngram_counts(trusted.where("text is not null")))]
+    for first in range(1, ORDER):
+        levels.insert(0, reliable_checkpoint(levels[0].groupBy(*WORDS[first:]).agg(F.count("*").alias("n"))))
+    whole = lambda rows, value: rows.select(
+        *[F.col(w) if w in rows.columns else F.lit(NONE).cast("long").alias(w) for w in WORDS], value.alias("value")
+    )
+    gains, rests, lower, unknown = [], [], None, 0.0
+    for order, seen in enumerate(levels, 1):
+        words = WORDS[-order:]
+        n1, n2, n3, n4 = (n or 1 for n in seen.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
         y = n1 / (n1 + 2 * n2)
-        discount = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]).clip(0, [0, 1, 2, 3])
-        taken = discount[np.minimum(seen, 3)]
-        total = seen.sum(-1, keepdims=True)
-        spare = np.where(total > 0, taken.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = np.maximum(seen - taken, 0) / np.maximum(total, 1) + spare * lower
-    return np.log(np.maximum(lower, 1e-12)).astype(np.float32)
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The log-probability of every n-gram, by code, from all rows of ``trusted`` (column ``text``)."""
-    found = ngram_counts(trusted.where("text is not null")).toPandas()  # ALPHABET ** ORDER rows at most
-    counts = np.zeros(ALPHABET**ORDER, np.int64)
-    counts[found["code"].to_numpy()] = found["n"].to_numpy()
-    return kneser_ney(counts.reshape((ALPHABET,) * ORDER)).ravel()
-
-
-def surprise(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """Adds n_scored, the characters of each text, and surprise, the sum of their negative log-probabilities."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("n_scored long, surprise double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        classes = character_classes()
-        for texts in batches:
-            yield pd.DataFrame(
-                [(len(t), -float(shared.value[ngram_codes(t, classes)].sum(dtype=np.float64))) for t in texts],
-                columns=["n_scored", "surprise"],
-            )
-
-    return documents.withColumn("__score", score(F.coalesce("text", F.lit("")))).select(
-        *documents.columns, "__score.n_scored", "__score.surprise"
+        d1, d2, d3 = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [1, 2, 3]).tolist()
+        taken = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+        sums = F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("spare")
+        if order == 1:
+            total, spare, size = seen.agg(*sums, F.count("*")).first()
+            if not size:
+                return whole(seen, F.lit(0.0)), whole(seen, F.lit(0.0)), 0.0
+            rest = F.lit(spare / (size + 1))
+            unknown = float(np.log(spare / (size + 1)))
+            known = seen.withColumn("total", F.lit(total)).withColumn("rest", rest)
+        else:
+            before = seen.groupBy(*words[:-1]).agg(*sums)
+            known = seen.join(before, words[:-1]).join(lower, words[1:]).withColumn("rest", F.col("spare") * F.col("p"))
+            moved = before.select(*[F.col(w).alias(to) for w, to in zip(words[:-1], words[1:], strict=True)], "spare")
+            rests.append(whole(moved, F.log("spare")))
+        p = (F.col("n") - taken) / F.col("total") + F.col("rest")
+        gains.append(whole(known, F.log(p / F.col("rest"))))
+        lower = known.select(*words, p.alias("p"))
+    return reduce(DataFrame.unionByName, gains), reduce(DataFrame.unionByName, rests), unknown
+
+
+def toxic_words(examples: DataFrame) -> DataFrame:
+    """Words that are more frequent in toxic documents than in trusted ones: WORDS, toxicity (log of the ratio).
+
+    ``examples`` has the columns copy, text, toxic and trusted.
+    """
+    n_toxic, n_trusted = examples.agg(F.count_if("toxic"), F.count_if("trusted")).first()
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [np.unique(word_hashes(text, hashes)[ORDER - 1 : -1]) for text in batch["text"]]
+            yield pd.DataFrame({WORDS[-1]: np.concatenate(found), "toxic": np.repeat(batch["toxic"], [*map(len, found)])})
+
+    share = lambda n, of: (n + 0.5) / (of + 1)
+    return (
+        examples.where("toxic or trusted").select("text", "toxic").mapInPandas(words, f"{WORDS[-1]} long, toxic boolean")
+        .groupBy(WORDS[-1]).agg(
+            F.log(share(F.count_if("toxic"), n_toxic) / share(F.count_if(~F.col("toxic")), n_trusted)).alias("toxicity")
+        )
+        .where("toxicity > 0")
+        .select(*[F.lit(NONE).cast("long").alias(w) for w in WORDS[:-1]], WORDS[-1], "toxicity")
+    )
+
+
+def best_limits(held_out: DataFrame, score: str, unwanted: str) -> DataFrame:
+    """The limit of ``score`` that misjudges the fewest held-out documents, by language: __lang, limit.
+
+    It lies halfway between the documents on either side.  Languages with few
+    unwanted documents have none.
+    """
+    upto = Window.partitionBy("__lang").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        held_out.where(F.col("trusted") | F.col(unwanted))
+        .groupBy("__lang", F.round(score, 2).alias("at"))  # a few thousand values at most
+        .agg(F.count_if("trusted").alias("good"), F.count_if(unwanted).alias("bad"))
+        .withColumn("errors", F.sum("bad").over(upto) - F.sum("good").over(upto))
+        .withColumn("next", F.lead("at").over(Window.partitionBy("__lang").orderBy("at")))
+        .groupBy("__lang")
+        .agg(F.min_by((F.col("at") + F.coalesce("next", "at")) / 2, "errors").alias("limit"), F.sum("bad").alias("n_bad"))
+        .where(F.col("n_bad") >= ENOUGH_UNWANTED).drop("n_bad")
     )
 
 
 def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity and verdict of every document: doc_id, lang, perplexity, limit, kept.
 
-    ``labels`` (doc_id, quality, toxic) names the trusted documents: quality 1
-    and not toxic.  A language without trusted documents takes the median of all
-    of them.  Reads ``doc_id``, ``text`` and ``lang``; other columns are
-    ignored.  A NULL or empty text can't be judged and is not kept.  Without any
-    trusted document every text with a character is kept.  Repeated rows stay
-    repeated.
+    ``labels`` (doc_id, quality, toxic) names the trusted documents, quality 1
+    and not toxic, and the unwanted ones.  A document is kept if neither its
+    perplexity nor its most toxic word is beyond the limit of its language.
+    Languages with few labelled documents take the limits of all languages
+    together.  Reads ``doc_id``, ``text`` and ``lang``; other columns are
+    ignored.  A NULL text or one without a word or mark can't be judged and is
+    not kept.  Without any trusted document all others are kept.  Repeated rows
+    stay repeated.
     """
-    trusted = labels.groupBy("doc_id").agg(
-        (F.bool_and(F.col("quality") == 1) & F.bool_and(F.coalesce("toxic", F.lit(0)) == 0)).alias("trusted")
-    ).where("trusted")
-    own = in_small_batches(documents).select("doc_id", "text", "lang")
-    examples = own.join(trusted, "doc_id", "left_semi")
-    model = train(examples)
-    scored = surprise(own, model).drop("text")
-    mean = F.col("surprise") / F.col("n_scored")
-    quantiles = F.percentile_approx(mean, [0.5, QUANTILE], 10_000)
-    known = surprise(examples, model).where("n_scored > 0")
-    usual = known.groupBy(F.coalesce("lang", F.lit("")).alias("__lang")).agg(
-        quantiles.alias("quantiles"), F.count("*").alias("n_trusted")
+    toxic = F.coalesce("toxic", F.lit(0)) != 0
+    verdicts = labels.groupBy("doc_id").agg(
+        F.bool_and((F.col("quality") == 1) & ~toxic).alias("trusted"), F.bool_or(toxic).alias("toxic"),
+        F.bool_or(F.col("quality") == 0).alias("poor"),
+    ).withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0).na.fill(False)
+    own = in_small_batches(documents).select("doc_id", "text", "lang", F.xxhash64("doc_id", "lang", "text").alias("copy"))
+    texts = own.where("text is not null")
+    examples = texts.join(verdicts.where("not held_out"), "doc_id")
+    gains, rests, unknown = train(examples.where("trusted"))
+
+    gram = F.xxhash64(*WORDS).alias("gram")
+    values = gains.unionByName(rests).select(gram, "value", F.lit(None).cast("double").alias("toxicity")).unionByName(
+        toxic_words(examples).select(gram, F.lit(0.0).alias("value"), "toxicity")
+    )
+    sums = document_ngrams(texts).select("copy", gram, "n", "n_words").join(values, "gram").groupBy("copy").agg(
+        F.sum(F.col("n") * F.col("value")).alias("value"), F.max("toxicity").alias("toxicity"), F.max("n_words").alias("n_words")
     )
-    (anywhere,) = known.agg(quantiles[0]).first()
+    rows = own.groupBy("doc_id", "lang", "copy").agg(F.count("*").alias("rows"), F.bool_or(F.col("text").rlike(r"\S")).alias("judged"))
+    scored = reliable_checkpoint(rows.join(sums, "copy", "left").select(
+        "doc_id", "lang", "rows", F.coalesce("judged", F.lit(False)).alias("judged"), "n_words",
+        F.coalesce("lang", F.lit("")).alias("__lang"), F.coalesce("toxicity", F.lit(0.0)).alias("toxicity"),
+        # n-grams of repeated rows were added up
+        (-F.col("value") / F.col("rows") / (F.col("n_words") + 1) - unknown).alias("surprise"),
+    ))
+
+    held_out = scored.where("judged and surprise is not null").join(verdicts.where("held_out"), "doc_id")
+    return judged(scored, held_out)
+
+
+def judged(scored: DataFrame, held_out: DataFrame) -> DataFrame:
+    """The verdict on ``scored`` documents by limits from those held out."""
+    quantiles = F.percentile_approx("surprise", [0.5, QUANTILE], 10_000).alias("quantiles")
+    trusted = held_out.where("trusted")
+    together = held_out.withColumn("__lang", F.lit(""))
+    scalar = lambda limits: (limits.first() or {"limit": None})["limit"]
+    any_surprise, any_toxicity = scalar(best_limits(together, "surprise", "poor")), scalar(best_limits(together, "toxicity", "toxic"))
+    (anywhere,) = trusted.agg(quantiles).first()
+    median_anywhere = anywhere[0] if anywhere else None
+
     # Most documents may share one language, so each language's documents are dealt into parts.
     part = F.pmod(F.xxhash64("doc_id", "surprise"), F.lit(LANGUAGE_PARTS))
-    usual = usual.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
-    of_language = (F.coalesce("lang", F.lit("")) == F.col("__lang")) & (part == F.col("__part"))
+    limits = (
+        trusted.groupBy("__lang").agg(quantiles, F.count("*").alias("n_trusted"))
+        .join(best_limits(held_out, "surprise", "poor").withColumnRenamed("limit", "own_surprise"), "__lang", "full")
+        .join(best_limits(held_out, "toxicity", "toxic").withColumnRenamed("limit", "own_toxicity"), "__lang", "full")
+        .withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
+    )
     n_trusted = F.coalesce("n_trusted", F.lit(0))
-    median = F.coalesce(F.col("quantiles")[0], F.lit(anywhere))
+    median = F.coalesce(F.col("quantiles")[0], F.lit(median_anywhere).cast("double"))
     own_spread = F.coalesce(F.col("quantiles")[1], median) - median
     spread = (n_trusted * own_spread + ASSUMED_DOCUMENTS * ASSUMED_SPREAD) / (n_trusted + ASSUMED_DOCUMENTS)
-    limit = median + spread * (1 + BEYOND)
-    steadied = (F.col("surprise") + STEADYING * median) / (F.col("n_scored") + STEADYING)
-    return scored.join(usual, of_language, "left").select(
-        "doc_id",
-        "lang",
-        F.when(F.col("n_scored") > 0, F.exp(steadied)).alias("perplexity"),
-        F.exp(limit).alias("limit"),
-        ((F.col("n_scored") > 0) & F.coalesce(steadied <= limit, F.lit(True))).alias("kept"),
+    limit: Column = F.coalesce("own_surprise", F.lit(any_surprise).cast("double"), median + spread * (1 + BEYOND))
+    most_toxic = F.coalesce("own_toxicity", F.lit(any_toxicity).cast("double"), F.lit(float("inf")))
+    steadied = (F.col("surprise") * F.col("n_words") + STEADYING * median) / (F.col("n_words") + STEADYING)
+    return (
+        scored.withColumn("__part", part).join(limits, ["__lang", "__part"], "left")
+        .select(
+            "doc_id",
+            "lang",
+            F.when(F.col("judged"), F.exp(steadied)).alias("perplexity"),
+            F.exp(limit).alias("limit"),
+            (F.col("judged") & F.coalesce(steadied <= limit, F.lit(True)) & (F.col("toxicity") <= most_toxic)).alias("kept"),
+            F.explode(F.sequence(F.lit(1), "rows")).alias("__row"),
+        )
+        .drop("__row")
     )

@@ -196,9 +196,27 @@ def test_perplexity_separates_symbols_from_prose(spark):
     assert not any(found[900 + i]["kept"] for i in range(10)) and not found[990]["kept"]
 
 
-def test_ngram_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.7, (6, 6, 6))
-    assert np.allclose(np.exp(perplexity.kneser_ney(counts).astype(float)).sum(-1), 1, atol=1e-4)
+def test_toxic_documents_in_clean_prose_are_dropped(spark):
+    # The insults are made up for this test, as are the texts around them.
+    text = lambda i: prose(i, 150) + (f" you {['blorkhead', 'snargle'][i // 4 % 2]}" if i % 4 == 0 else "")
+    docs = spark.createDataFrame([(i, text(i), "en") for i in range(400)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    found = perplexity.classify_documents(docs, labels).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {i for i in range(400) if i % 4 == 0}
+
+
+def test_ngram_probabilities_sum_to_one(spark):
+    rows = spark.createDataFrame([(prose(i, 12),) for i in range(30)], "text string")
+    gains, rests, unknown = perplexity.train(rows)
+    gain, rest = ({tuple(r)[:-1]: r["value"] for r in table.collect()} for table in (gains, rests))
+    words = [w for a, b, w in gain if a == b == perplexity.NONE]
+    contexts = {(a, b) for a, b, _ in gain if a != perplexity.NONE}
+    for a, b in [*contexts, (words[0], -1), (-1, words[0]), (-1, -1)]:
+        log = [
+            unknown + gain.get((0, 0, w), 0) + rest.get((0, 0, b), 0) + gain.get((0, b, w), 0) + rest.get((0, a, b), 0)
+            + gain.get((a, b, w), 0) for w in [*words, -2]
+        ]
+        assert np.isclose(np.exp(log).sum(), 1)
 
 
 def test_reordered_benchmark_passages_are_found(spark):
