@@ -82,6 +82,8 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     )
     bits = np.zeros((1 << FILTER_BITS) + 1, bool)
     for bucket, part in parts:
+        if bucket == 0:  # holds only the value 0, set below
+            continue
         values = np.unpackbits(np.frombuffer(part, np.uint8), bitorder="little")
         first = (bucket - 1) * len(values) + 1
         kept = values[: len(bits) - first].astype(bool)

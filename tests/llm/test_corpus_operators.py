@@ -231,6 +231,12 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert found == {(1, 7): 1.0, (2, 7): 1.0}
 
 
+def test_seed_filter_takes_seeds_whose_lowest_bits_are_zero(spark):
+    seeds = spark.createDataFrame([(0,), (1 << 40,), (7,), (-1,)], "seed long")
+    bits = np.unpackbits(decontamination.seed_filter(seeds), bitorder="little")
+    assert np.flatnonzero(bits).tolist() == [0, 7, (1 << decontamination.FILTER_BITS) - 1]
+
+
 def test_page_text_leaves_out_what_stands_around_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
