@@ -47,6 +47,8 @@ EXCLUDED_TAGS = frozenset(
     style svg template textarea title
     """.split()
 )
+#: Those of them that may stand within a block, or before the first one.
+UNSHOWN_TAGS = frozenset("canvas iframe noscript object script style svg template textarea title".split())
 EXCLUDED_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
@@ -154,6 +156,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if any(tag in UNSHOWN_TAGS for tag, _ in self.open):
+            return
         self.parts.append(data)
         if any(tag == "a" for tag, _ in self.open[-4:]):
             self.linked += len(data.strip())
@@ -171,16 +175,9 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def first_label(block: Block, container: str | None) -> bool | None:
-    """Whether ``block`` belongs to the main text; None if that depends on its neighbours.
-
-    ``container`` is "article" or "main" if the page marks its content by that element.
-    """
-    if block.excluded or block.in_list and block.link_share > MOST_LINKS:
-        return False
-    if container:
-        return block.in_article if container == "article" else block.in_main
-    if block.link_share > MOST_LINKS:
+def first_label(block: Block) -> bool | None:
+    """Whether ``block`` belongs to the main text; None if that depends on what stands around it."""
+    if block.excluded or block.link_share > MOST_LINKS:
         return False
     if len(block.text) < SHORT_BLOCK:
         return None
@@ -191,11 +188,27 @@ def first_label(block: Block, container: str | None) -> bool | None:
     return None if stop_words >= FEW_STOP_WORDS else False
 
 
+def with_hints(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """``labels``, where <article> or else <main> decides what text figures alone don't show.
+
+    The element counts only if it holds at least as much of the text found so
+    far as the rest of the page, so not if it is a teaser beside the story.
+    """
+    for inside in ([b.in_article for b in blocks], [b.in_main for b in blocks]):
+        found = [0, 0]
+        for block, label, within in zip(blocks, labels, inside, strict=True):
+            found[within] += len(block.text) if label else 0
+        if found[True] >= found[False] and any(w and not b.excluded for b, w in zip(blocks, inside, strict=True)):
+            return [
+                label or within and not (block.excluded or block.in_list and block.link_share > MOST_LINKS)
+                for block, label, within in zip(blocks, labels, inside, strict=True)
+            ]
+    return labels
+
+
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of a page that form its main text."""
-    shown = [b for b in blocks if not b.excluded]
-    container = "article" if any(b.in_article for b in shown) else "main" if any(b.in_main for b in shown) else None
-    labels = [first_label(block, container) for block in blocks]
+    labels = with_hints(blocks, [first_label(block) for block in blocks])
     left: list[tuple[int, bool | None]] = []
     last: tuple[int, bool | None] = (-1, None)
     for position, label in enumerate(labels):

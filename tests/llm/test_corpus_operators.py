@@ -250,6 +250,16 @@ def test_page_text_leaves_out_what_stands_around_the_article(spark):
     assert found == {1: "Title & more\n\nFirst part of it.\n\nShort.", 2: f"Heading\n\n{story.strip()}", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("element", ["div", "main"])
+def test_page_text_holds_a_story_outside_a_teaser_article(element):
+    story = [f"This is part {i} of the story, and it is there for the reader to enjoy in the evening. " * 3 for i in range(3)]
+    page = (
+        f"<body><{element}><h1>Heading</h1>{''.join(f'<p>{part}</p>' for part in story)}</{element}>"
+        "<div><article><a href='/b'>Another story</a></article></div></body>"
+    )
+    assert html_text.main_text(page).startswith("\n\n".join(["Heading", *map(str.strip, story)]))
+
+
 @pytest.fixture(scope="module")
 def definition() -> str:
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
