@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,11 @@ EQUIVALENT_SPELLINGS = {
     "recognised": "recognized",
     "non commercial": "noncommercial",
     "per cent": "percent",
+    "copyright owner": "copyright holder",
     "https": "http",
 }
 
-#: Licence texts and the notices by which works refer to them: (licence, text).
+#: Short licence texts and the notices by which works refer to them: (licence, text).  LICENCE_TEXTS has the long texts.
 KNOWN_LICENCES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License").'),
@@ -58,7 +60,24 @@ KNOWN_LICENCES = [
     ),
 ]
 
-COPYRIGHT_LINE = re.compile(r"^[^\w\n]*(?:copyright|\(c\)|©).*$", re.MULTILINE)
+#: Folder of this package with entire licence texts, each named by its licence.
+LICENCE_TEXTS = "licence_texts"
+#: Titles that copies of a licence text may begin with.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+}
+#: The line after which some licences tell how to apply them; copies often end there.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+#: Lines that name who holds the copyright, unlike lines of a licence that happen to begin with that word.
+COPYRIGHT_LINE = re.compile(
+    r"^[^\w\n]*(?:copyright\b(?![^\w\n(©<\[{]*(?:$|(?:also|and|are|disclaimer|doctrines|holders?|if|interests?|laws?|licen[cs]es?|line"
+    r"|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statement|the (?:software|library|program)|treaty)\b))"
+    r"|\(c\)(?=.*\b\d{4}\b)|©|all rights reserved\W*$).*$",
+    re.MULTILINE,
+)
 PUNCTUATION = re.compile(r"[^\w\n]+")
 SPELLING = re.compile(rf"\b(?:{'|'.join(EQUIVALENT_SPELLINGS)})\b")
 
@@ -80,10 +99,25 @@ def canonical_digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         )
 
 
+def licence_texts() -> Iterator[tuple[str, str]]:
+    """Entire licence texts in the forms in which copies usually give them: (licence, text)."""
+    for file in sorted(resources.files("mercato.llm").joinpath(LICENCE_TEXTS).iterdir(), key=lambda file: file.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = [text]
+        if LAST_TERM in text:
+            forms.append(text[: text.index(LAST_TERM) + len(LAST_TERM)])
+        if licence.startswith("BSD"):  # its conditions are numbered or bulleted
+            licence = licence.removesuffix("-UC")
+            forms.append(re.sub(r"^\d\.", "*", text, flags=re.MULTILINE))
+        for form in forms:
+            yield licence, form
+            yield from ((licence, f"{title}\n{form}") for title in TITLES.get(licence, ()))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts as a table (licence, text)."""
     # Literals rather than a local list, so Spark knows how small the table is and sends it to the documents.
-    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in KNOWN_LICENCES]
+    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in [*KNOWN_LICENCES, *licence_texts()]]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 

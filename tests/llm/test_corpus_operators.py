@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -286,3 +287,17 @@ def test_licences_are_found_whole_or_by_line(spark):
     ], "doc_id long, text string")
     found = {tuple(r) for r in licences.licence_matches(docs, licences.known_licences(spark)).collect()}
     assert found == {(1, "MIT", 1, True), (2, "MIT", 2, False)}
+
+
+def test_entire_licence_texts_are_found_in_other_layouts(spark):
+    def other_layout(text: str, width: int) -> str:
+        parts = re.split(r"\n\s*\n", text.strip())
+        return "\n\n".join(p if re.search(r"(?i)copyright \W*(c\b|\d|\[)", p) else textwrap.fill(p, width, break_long_words=False) for p in parts)
+
+    texts = list(licences.licence_texts())
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {n for n, _ in texts}
+    rows = [(name, f"Copyright (c) 2031 Somebody\nAll rights reserved.\n\n{other_layout(text, width)}".upper())
+            for name, text in texts for width in (50, 61, 72, 100)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r["doc_id"], r["licence"]) for r in licences.licence_matches(docs, licences.known_licences(spark)).collect() if r["whole_text"]}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows)}
