@@ -122,8 +122,10 @@ def shared_windows(bodies: list[bytes], groups: np.ndarray, docs: np.ndarray, st
     place = starts[context] + offset
     by_place = np.lexsort((place, docs[context]))
     order = by_place[np.argsort(keyed[by_place], kind="stable")]
-    common = keyed[order[1:]] == keyed[order[:-1]]
-    repeated = np.sort(order[1:][common])  # all but the first of each run
+    new = np.append(True, keyed[order[1:]] != keyed[order[:-1]])
+    lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]  # the first of each run
+    again = (docs[context[order]] != docs[context[lead]]) | (place[order] != place[lead])  # not so for a repeated row
+    repeated = np.sort(order[again])
     if not len(repeated):
         return np.zeros((3, 0), np.int64)
     new = np.flatnonzero(np.concatenate([[True], np.diff(repeated) != 1]) | (np.diff(context[repeated], prepend=-1) != 0))

@@ -187,6 +187,14 @@ def test_repeats_match_a_set_of_windows(monkeypatch, documents, texts, at_once):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest() and bytes(row["kept"]) == kept
 
 
+def test_a_repeated_row_keeps_the_first_occurrence_of_a_phrase(spark):
+    phrase = prose(1, 40)[:180]
+    first, second = f"{prose(2, 30)} {phrase} {prose(3, 30)}", f"{prose(4, 30)} {phrase} {prose(5, 30)}"
+    docs = spark.createDataFrame([(1, first), (1, first), (2, second)], "doc_id long, text string")
+    found = [(r["doc_id"], r["n_removed"] >= len(phrase)) for r in repeats.remove_repeats(docs).collect() if r["n_removed"]]
+    assert found == [(2, True)]
+
+
 def test_perplexity_separates_symbols_from_prose(spark):
     good = [(i, prose(i, 150), "en") for i in range(200)]
     odd = [(900 + i, " ".join(w + "*#%" for w in prose(i, 90).split()), "en") for i in range(10)]
