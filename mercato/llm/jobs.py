@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import (
-    bpe, decontamination, html_text, licences, perplexity, quality_rules as rules, repeats, secrets, sharding, simhash,
+    bpe, decontamination, html_text, licences, perplexity, quality_rules as rules, ranked_search, repeats, secrets, sharding,
+    simhash,
 )
 from mercato.sources.tables import table_path
 
@@ -101,3 +102,10 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that are, or hold as a line, a known licence text."""
     return licences.licence_matches(documents(spark, tables_dir), licences.known_licences(spark))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each item of ``benchmark`` best."""
+    return ranked_search.ranked_documents(
+        documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark"))
+    )
