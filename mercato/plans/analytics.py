@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, baskets, forecast, quality, versions
+from mercato.operators import analytics, baskets, change_points, forecast, groups, quality, sequences, versions
 from mercato.operators.sales import enrich_sales
 from mercato.sources import tables
 
@@ -63,3 +63,15 @@ def month_close_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.revenue_forecast(_sales(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(_sales(spark, tables_dir))
+
+
+def revenue_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.revenue_change_points(daily_revenue_series(spark, tables_dir))
+
+
+def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.product_groups(copurchase_pairs(spark, tables_dir))

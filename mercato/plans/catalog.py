@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import catalog, events
+from mercato.operators import catalog, events, names, prices
+from mercato.operators.sales import enrich_sales
 from mercato.sources import tables
 
 
@@ -43,3 +44,11 @@ def corrected_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watermark_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.watermark_coverage(tables.sale_events(spark, tables_dir))
+
+
+def price_in_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_in_effect(tables.sale_events(spark, tables_dir), enrich_sales(tables.purchases(spark, tables_dir)))
+
+
+def product_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.product_name_matches(tables.purchases(spark, tables_dir), tables.products(spark, tables_dir))

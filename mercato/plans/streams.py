@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import scratch_path
-from mercato.sources.schemas import CSV_SALE_EVENTS
+from mercato.sources.schemas import CSV_SALE_EVENTS, SALE_EVENTS
 from mercato.sources.tables import products
-from mercato.streaming import aggregations, sinks
-from mercato.streaming.sources import stream_csv_source, stream_table
+from mercato.streaming import aggregations, best_sellers, silences, sinks
+from mercato.streaming.sources import stream_csv_source, stream_files, stream_table
 
 #: Files in one micro-batch.
 FILES_AT_ONCE = 100
@@ -64,15 +64,38 @@ def stream_watermarked_window(spark: SparkSession, tables_dir: str) -> DataFrame
     return _run(spark, windows, "stream-watermarked-window", "append")
 
 
-def stream_events_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the sale events, with their parsed time, into a Parquet table through a restartable stream.
+def sales_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of each product's sale events without a pause of more than ten minutes (complete mode)."""
+    events = stream_table(spark, tables_dir, "sale_events", max_files_per_trigger=FILES_AT_ONCE)
+    return _run(spark, aggregations.sales_bursts(events), "sales-bursts", "complete")
 
-    Files are taken a few at a time; a run that stops early goes on from its checkpoint when it is started again.
-    """
-    base = scratch_path(spark, "stream-events-to-table")
+
+def silent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for products that sold steadily and then not at all for twelve hours."""
     events = stream_table(spark, tables_dir, "sale_events", max_files_per_trigger=FILES_AT_ONCE)
-    query = sinks.start_events_table(events, f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(f"{base}/table")
+    revisions = _run(spark, silences.stream_silences(events), "silent-products", "update", keys=("product_id",))
+    return silences.due_alerts(revisions)
+
+
+def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most units in the sale events, estimated in fixed memory."""
+    events = stream_table(spark, tables_dir, "sale_events", max_files_per_trigger=FILES_AT_ONCE)
+    summaries = _run(spark, best_sellers.stream_units(events), "stream-top-products", "update", keys=("summary",))
+    return best_sellers.best_sellers(summaries)
+
+
+def copy_events(spark: SparkSession, events_dir: str, out_dir: str, files_at_once: int, one_batch: bool = False) -> DataFrame:
+    """Copy the sale events arriving in ``events_dir``, with their parsed time, into a Parquet table below ``out_dir``.
+
+    A run goes on where the last one into ``out_dir`` stopped, and ends when all
+    files are copied, or with ``one_batch`` after the first ``files_at_once`` of them.
+    """
+    events = stream_files(spark, events_dir, SALE_EVENTS, max_files_per_trigger=files_at_once)
+    # A second batch would start a day later.
+    pace = {"available_now": False, "processing_time": "1 day"} if one_batch else {}
+    query = sinks.start_events_table(events, f"{out_dir}/table", f"{out_dir}/checkpoint", **pace)
+    if one_batch:
+        sinks.stop_after_batch(query)
+    else:
+        query.awaitTermination()
+    return spark.read.parquet(f"{out_dir}/table")

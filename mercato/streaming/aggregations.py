@@ -95,6 +95,23 @@ def stream_price_watch(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sales_bursts(events: DataFrame, pause: str = "10 minutes") -> DataFrame:
+    """Runs of one product's sales that follow each other within ``pause``.
+
+    A late sale extends a run or joins two into one, however late it is, so the
+    state keeps all runs and event ids, and the result is sent whole (complete
+    mode).  An event delivered again counts once; events without a usable time
+    are left out.
+    """
+    timed = events.select(
+        "event_id", "product_id", "quantity", line_cents().alias("cents"), parse_event_time("event_time").alias("event_ts")
+    ).where("event_ts is not null").dropDuplicates(["event_id"])
+    return timed.groupBy("product_id", F.session_window("event_ts", pause).alias("run")).agg(
+        F.min("event_ts").alias("burst_start"), F.max("event_ts").alias("burst_end"), F.count(F.lit(1)).alias("num_sales"),
+        F.sum("quantity").alias("units"), to_money(F.sum("cents")).alias("revenue"),
+    ).drop("run")
+
+
 # Reference SQL (DuckDB) for the final state of the running aggregates.
 STREAM_WORD_COUNT_SQL = """SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word"""
@@ -115,3 +132,11 @@ FROM (SELECT DISTINCT ON (event_id) {_EVENT_TS_SQL} AS ts, product_id, quantity,
              CAST(base_price AS DECIMAL(18,2)) AS listed
       FROM sale_events JOIN (SELECT product_id, base_price FROM products) USING (product_id))
 WHERE ts IS NOT NULL AND paid IS NOT NULL AND quantity IS NOT NULL AND listed IS NOT NULL GROUP BY ALL"""
+SALES_BURSTS_SQL = f"""WITH e AS (SELECT DISTINCT ON (event_id) product_id, {_EVENT_TS_SQL} AS ts, quantity,
+       CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,2)) AS rev FROM sale_events),
+s AS (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY product_id ORDER BY ts) + INTERVAL 10 MINUTES, true) AS first
+      FROM e WHERE ts IS NOT NULL),
+b AS (SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY product_id ORDER BY ts) AS burst FROM s)
+SELECT product_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS num_sales,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(rev) AS DOUBLE) AS revenue
+FROM b GROUP BY product_id, burst"""

@@ -9,6 +9,7 @@ latest revision of every key (update).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,15 @@ def run_stream(
     return query
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a running query once it has committed a batch; it can be started again from its checkpoint."""
+    while query.isActive and not (query.lastProgress or {}).get("numInputRows"):
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def start_events_table(
     events: DataFrame,
     table_dir: str,

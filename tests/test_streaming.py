@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.plans import streams
 from mercato.sources.schemas import SALE_EVENTS
-from mercato.streaming import aggregations, sinks
+from mercato.streaming import aggregations, best_sellers, silences, sinks
 from mercato.streaming.sources import stream_files
 from tests.conftest import workload
 from tests.oracle import assert_same_rows
@@ -92,33 +93,78 @@ def test_window_bounds(spark):
 
 
 def test_event_table_survives_a_restart_without_loss_or_repeats(spark, scratch_dir):
-    import time
-
-    landing = os.path.join(scratch_dir, "landing")
-    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
-    batches = [
-        [_event(f"2026-12-01 00:00:{i:02d}", event_id=i) for i in range(k * 10, k * 10 + 10)] for k in range(4)
-    ]
-    # The same event delivered twice stays twice.
-    batches[3].append(batches[3][0])
-
-    def start():
-        stream = stream_files(spark, os.path.join(landing, "*"), SALE_EVENTS, max_files_per_trigger=1)
-        return sinks.start_events_table(stream, table, checkpoint)
-
-    for i in (0, 1):
-        _write_batch(spark, os.path.join(landing, f"b{i}"), batches[i])
-    first = start()
-    deadline = time.time() + 120
-    while first.isActive and time.time() < deadline and not (first.lastProgress or {}).get("numInputRows"):
-        time.sleep(0.05)
-    first.stop()
-    for i in (2, 3):
-        _write_batch(spark, os.path.join(landing, f"b{i}"), batches[i])
-    second = start()
-    second.awaitTermination()
-    written = spark.read.parquet(table)
-    expected = spark.createDataFrame([row for batch in batches for row in batch], SALE_EVENTS)
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    rows = [_event(f"2026-12-01 00:00:{i:02d}", event_id=i) for i in range(40)]
+    rows.append(rows[0])  # delivered twice, and stays twice
+    expected = spark.createDataFrame(rows, SALE_EVENTS)
+    expected.repartition(5).write.parquet(landing)
+    first = streams.copy_events(spark, landing, out, files_at_once=2, one_batch=True)
+    copied = first.count()
+    assert 0 < copied < len(rows)
+    written = streams.copy_events(spark, landing, out, files_at_once=2)
+    assert written.count() == len(rows)
     assert written.drop("event_ts").exceptAll(expected).count() == 0
     assert expected.exceptAll(written.drop("event_ts")).count() == 0
     assert written.where(F.col("event_ts").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("workload_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(streams.sales_bursts, aggregations.SALES_BURSTS_SQL), (streams.silent_products, silences.SILENT_PRODUCTS_SQL)],
+)
+def test_bursts_and_silences_match_reference_sql(spark, job, sql, workload_name):
+    tables_dir = workload(workload_name)
+    assert_same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+def _in_batches(spark, scratch_dir, transform, mode, batches, keys=()):
+    """The state of ``transform`` after each batch of events."""
+    landing = os.path.join(scratch_dir, "landing")
+    for i, rows in enumerate(batches):
+        _write_batch(spark, os.path.join(landing, f"b{i}"), rows)
+        stream = stream_files(spark, os.path.join(landing, "*"), SALE_EVENTS)
+        query = sinks.start_batch_table(transform(stream), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", mode)
+        query.awaitTermination()
+        yield sinks.final_state(spark, f"{scratch_dir}/out", mode, keys)
+
+
+def test_a_late_sale_joins_two_bursts(spark, scratch_dir):
+    events = [_event(f"2026-12-01 00:{minute}:00", event_id=i) for i, minute in enumerate(("00", "20", "10"))]
+    batches = [[events[0], events[1]], [events[0], events[2]]]
+    found = [
+        sorted((r.burst_start.minute, r.burst_end.minute, r.num_sales) for r in state.collect())
+        for state in _in_batches(spark, scratch_dir, aggregations.sales_bursts, "complete", batches)
+    ]
+    assert found == [[(0, 0, 1), (20, 20, 1)], [(0, 20, 3)]]
+
+
+def test_a_silence_is_due_by_other_sales_and_withdrawn_by_a_late_one(spark, scratch_dir):
+    steady = [_event(f"2026-12-01 {hour:02d}:00:00", event_id=hour) for hour in range(12)]
+    other = [(100 + i, f"2026-12-0{day} 00:00:00", None, "P2", "c", 1.0, 1, "R", None) for i, day in enumerate((2, 3))]
+    late = _event("2026-12-01 20:00:00", event_id=50)
+    batches = [[*steady, other[0]], [other[1], steady[0]], [late]]
+    found = [
+        [(r.last_sale.hour, r.sales_24h) for r in silences.due_alerts(state).collect()]
+        for state in _in_batches(spark, scratch_dir, silences.stream_silences, "update", batches, ("product_id",))
+    ]
+    assert found == [[(11, 12)], [(11, 12)], [(20, 13)]]
+
+
+def test_best_sellers_stay_within_their_error(spark, scratch_dir, monkeypatch):
+    import random
+
+    monkeypatch.setattr(best_sellers, "COUNTERS", 30)
+    chance = random.Random(4)
+    units = {f"P{i:03d}": 3000 // (i + 1) + 1 for i in range(300)}
+    sales = [(p, min(50, n - at)) for p, n in units.items() for at in range(0, n, 50)] + [("P000", 0), ("P001", -5), ("P002", None)]
+    chance.shuffle(sales)
+    rows = [(i, "", None, p, "c", 1.0, n, "R", None) for i, (p, n) in enumerate(sales)]
+    batches = [rows[:200], rows[200:210], rows[210:]]
+    *_, state = _in_batches(spark, scratch_dir, best_sellers.stream_units, "update", batches, ("summary",))
+    best = best_sellers.best_sellers(state).collect()
+    error = sum(units.values()) / 31
+    assert [r["rank"] for r in best] == list(range(1, 11))
+    assert all(0 <= units[r["product_id"]] - r["units"] <= error for r in best)
+    left_out = set(units) - {r["product_id"] for r in best}
+    assert max(units[p] for p in left_out) <= min(units[r["product_id"]] for r in best) + 2 * error
