@@ -31,12 +31,15 @@ def parse_event_attrs(events: DataFrame) -> DataFrame:
     """
     # A path into a value that is not an object reads NULL, so arrays and
     # scalars need no separate check.
-    # The parser stops after the first value, so text behind it shows only when
-    # the whole is put inside an array and inside an object.
+    # The parser stops after the first value, so the text is read as the only
+    # entry of an array: text behind the value then makes it invalid.  Only a
+    # text that closes the array itself needs a second look, as an object's entry.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("attrs"), F.lit("]")))
     held = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("attrs"), F.lit("}")))
-    parsed = F.when(listed.isNotNull(), F.variant_get(held, "$.v", "variant"))
-    return events.select("event_id", parsed.alias("a")).select(
+    closes = F.col("attrs").rlike(r"\}\s*\]")
+    parsed = events.select("event_id", F.when(~closes | held.isNotNull(), listed).alias("a"))
+    whole = F.when(F.variant_get("a", "$[1]", "variant").isNull(), F.variant_get("a", "$[0]", "variant"))
+    return parsed.select("event_id", whole.alias("a")).select(
         "event_id",
         _json_string(F.col("a"), "channel").alias("channel"),
         _json_int(F.col("a"), "installments").alias("installments"),

@@ -56,13 +56,13 @@ def word_counts_by_mode(
 
 
 def vocabulary_size(lines: DataFrame, modes: tuple[str, ...] = ("loose", "alpha"), column: str = "value") -> DataFrame:
-    """``mode, unique_words``: distinct words left after filtering, one row per mode, also without any word.
-
-    The lines are read once for all modes.
-    """
-    counts = _tokens_by_mode(lines, modes, column).groupBy("mode").agg(F.count_distinct("word").alias("n"))
-    wanted = lines.sparkSession.createDataFrame([(m,) for m in modes], "mode string")
-    return wanted.join(counts, "mode", "left").select("mode", F.coalesce("n", F.lit(0)).alias("unique_words"))
+    """``mode, unique_words``: distinct words left after filtering, one row per mode, also without any word."""
+    sizes = [
+        word_tokens(lines, mode, column, keep=()).agg(F.count_distinct("word").alias("unique_words"))
+        .select(F.lit(mode).alias("mode"), "unique_words")
+        for mode in modes
+    ]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def note_word_weights(lines: DataFrame, file: str = "file_name", column: str = "value") -> DataFrame:
