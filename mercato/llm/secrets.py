@@ -13,8 +13,9 @@ import re._constants as kinds
 import re._parser as regex_tree
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +49,8 @@ BASE_KINDS = ("assign", "access", "hex")
 #: Most strings that a part of a pattern may stand for before it is read no further.
 MOST_STRINGS = 32
 KEY = ["doc_id", "text_hash"]
+#: Characters of the blocks from which a text is put together again without its secrets.
+BLOCK = 1_000
 
 
 def mandatory_strings(pattern: str) -> list[set[str]]:
@@ -147,28 +150,50 @@ def candidates(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def can_match(text: Column, rules: Sequence[Rule]) -> Column:
+    """Whether ``text`` holds the trigrams that a match of any of ``rules`` needs."""
+    lowered, no = F.lower(text), F.lit(False)
+    holds = lambda trigrams: reduce(Column.__and__, [F.contains(lowered, F.lit(t)) for t in sorted(trigrams)])
+    either = lambda conditions: reduce(Column.__or__, conditions, no)
+    return either(
+        reduce(Column.__and__, [either(map(holds, options)) for options in trigram_query(rule.pattern)]) for rule in rules
+    )
+
+
 def matches(text: Column, rule: Rule, place: int) -> Column:
-    """Spans of ``rule`` in ``text``, leftmost first and without overlaps; positions count code points."""
+    """Matches of ``rule`` in ``text`` in order: place (of the rule), nth, size, the gap before, and whether it counts.
+
+    Sizes and gaps count code points.
+    """
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.value)), F.length).alias("value"),
     )
+    described = F.transform(found, lambda match, nth: F.struct(
+        F.lit(place).alias("place"), nth.alias("nth"), match["size"].alias("size"), match["gap"].alias("gap"),
+        (match["value"] >= rule.shortest).alias("counts"),
+    ))
+    return F.when(text.rlike(rule.pattern), described).otherwise(F.array().cast(MATCHES))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.coalesce(match["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(match["value"] >= rule.shortest, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, begin, step, lambda state: state["spans"])).otherwise(none)
+MATCHES = "array<struct<place: int, nth: int, size: int, gap: int, counts: boolean>>"
+SPANS = "array<struct<start: int, place: int, end: int, kind: string>>"
 
 
-SPANS = "array<struct<start: int, place: int, end: int, kind: string>>"
+def placed(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """KEY and spans from rows of KEY and one match each: a match starts after all gaps and matches before it."""
+    before = Window.partitionBy(*KEY, "place").orderBy("nth")
+    kinds_in_order = F.array(*[F.lit(rule.kind) for rule in rules])
+    return (
+        found.repartition(*KEY).dropDuplicates([*KEY, "place", "nth"])
+        .withColumn("end", F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(before).cast("int"))
+        .where("counts")
+        .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(
+            (F.col("end") - F.col("size")).alias("start"), "place", "end", F.get(kinds_in_order, F.col("place")).alias("kind")
+        ))).alias("spans"))
+    )
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -183,25 +208,19 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     numbered = list(enumerate(rules))
     indexed = [(place, rule) for place, rule in numbered if trigram_query(rule.pattern)]
     scanned = [(place, rule) for place, rule in numbered if not trigram_query(rule.pattern)]
-    found = rows.select(*KEY, joined(matches(F.col("text"), rule, place) for place, rule in scanned).alias("spans"))
+    each = lambda found: F.inline(F.concat(F.array().cast(MATCHES), *found))
+    found = rows.select(*KEY, each(matches(F.col("text"), rule, place) for place, rule in scanned))
     if indexed:
         able = candidates(rows, [rule for _, rule in indexed])
-        searched = same_key(rows, able, "inner").select(
-            *KEY,
-            joined(
-                F.when(F.array_contains("kinds", rule.kind), matches(F.col("text"), rule, place))
-                .otherwise(F.array().cast(SPANS))
-                for place, rule in indexed
-            ).alias("more"),
-        ).where(F.size("more") > 0).dropDuplicates(KEY)
-        found = same_key(found, searched, "left").select(
-            *KEY, F.concat("spans", F.coalesce("more", F.array().cast(SPANS))).alias("spans")
-        )
-    return found.withColumn("spans", F.sort_array("spans"))
-
-
-def joined(spans: Iterable[Column]) -> Column:
-    return F.concat(F.array().cast(SPANS), *spans)
+        # Texts that no posting can name stay where they are.
+        searched = same_key(rows.where(can_match(F.col("text"), [rule for _, rule in indexed])), able, "inner")
+        found = found.unionByName(searched.select(*KEY, each(
+            F.when(F.array_contains("kinds", rule.kind), matches(F.col("text"), rule, place)).otherwise(F.array().cast(MATCHES))
+            for place, rule in indexed
+        )))
+    return same_key(rows.select(*KEY), placed(found, rules), "left").select(
+        *KEY, F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
+    )
 
 
 def same_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -216,28 +235,34 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from start to end of a text that was cut into blocks of BLOCK characters."""
+    first = F.floor(start / BLOCK)
+    some = F.slice(blocks, (first + 1).cast("int"), (F.floor(end / BLOCK) - first + 1).cast("int"))
+    return F.substring(F.array_join(some, ""), (start % BLOCK + 1).cast("int"), end - start)
+
+
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; all columns and rows stay.
 
     Overlapping secrets are replaced as one.  A NULL text stays NULL.
     """
-    found = find_secrets(documents).where(F.size("spans") > 0).dropDuplicates(KEY).select(*KEY, "spans")
+    earlier = Window.partitionBy(*KEY).orderBy("start", "place").rowsBetween(Window.unboundedPreceding, -1)
+    spans = find_secrets(documents).where(F.size("spans") > 0).dropDuplicates(KEY).select(*KEY, F.inline("spans"))
+    # What stays between the secrets; one that begins within another leaves nothing.
+    between = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0))).groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to"))))).alias("__kept"),
+        F.max("end").alias("__last"),
+    )
     own = "__text_hash_of_row"
     rows = documents.withColumn(own, F.xxhash64(F.coalesce("text", F.lit(""))))
-    other = found.withColumnsRenamed({"doc_id": "__doc_id", "text_hash": "__text_hash", "spans": "__spans"})
+    other = between.withColumnsRenamed({k: f"__{k}" for k in KEY})
     rows = rows.join(
         other, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col(own) == F.col("__text_hash")), "left"
     )
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        apart = span["start"] >= state["at"]
-        return F.struct(
-            F.when(apart, F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"]).alias("text"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
-
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    rest = lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    clean = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.aggregate("__spans", begin, cut, rest))
-    return rows.withColumn("text", clean).select(*documents.columns)
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    rest = F.struct(F.col("__last").alias("from"), F.length("text").alias("to"))
+    pieces = F.transform(F.concat("__kept", F.array(rest)), lambda kept: stretch(F.col("__blocks"), kept["from"], kept["to"]))
+    # Named twice, the blocks are cut once and not for every piece.
+    clean = F.when(F.col("__blocks").isNull(), F.col("text")).otherwise(F.array_join(pieces, mark))
+    return rows.withColumn("__blocks", F.when(F.col("__kept").isNotNull(), blocks)).withColumn("text", clean).select(*documents.columns)
