@@ -9,8 +9,10 @@ figures can't decide, the label of their nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -62,6 +64,10 @@ EXCLUDED_NAMES = frozenset(
     widget widgets
     """.split()
 )
+#: Those of them that mark reader comments, which may hold articles of their own.
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply responses".split())
+#: A page has one story, so an element that holds the only one of these isn't around the story but holds it.
+STORY_TAGS = ("article", "main", "h1")
 #: An end tag that pages leave out: a new element of the first kind ends an open one of the second.
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
                 "th": ("td", "th"), "option": ("option",)}
@@ -73,6 +79,17 @@ WORDS_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CUT_OFF_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
 
 
+@dataclass
+class Exclusion:
+    """An element that seems to stand around the story, unless it is only ``supposed`` to and holds the story itself."""
+
+    above: Exclusion | None
+    supposed: bool
+    certain: bool  # it or an element around it
+    held: Counter = field(default_factory=Counter)
+    excluded: bool = True
+
+
 @dataclass
 class Block:
     """A stretch of text without a block boundary, and where it stands."""
@@ -82,7 +99,8 @@ class Block:
     in_article: bool
     in_main: bool
     in_list: bool
-    excluded: bool
+    exclusion: Exclusion | None
+    excluded: bool = False
 
 
 class BlockParser(HTMLParser):
@@ -91,22 +109,34 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []  # tag, and whether its text is excluded
+        self.open: list[tuple[str, Exclusion | None]] = []  # tag, and what excludes its text
+        self.open_blocks: list[int] = []  # places in ``open`` of the elements that bound blocks
+        self.counts: Counter = Counter()  # open elements by tag
+        self.all_counts: Counter = Counter()  # all of STORY_TAGS that may belong to the story
+        self.unshown = 0
+        self.exclusions: list[Exclusion] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tags = {tag for tag, _ in self.open}
             self.blocks.append(Block(
-                text, min(1.0, self.linked / len(text)), "article" in tags, "main" in tags, bool(tags & LISTS),
-                bool(self.open) and self.open[-1][1],
+                text, min(1.0, self.linked / len(text)), self.counts["article"] > 0, self.counts["main"] > 0,
+                any(self.counts[tag] for tag in LISTS), self.exclusion(),
             ))
         self.parts, self.linked = [], 0
 
+    def exclusion(self) -> Exclusion | None:
+        return self.open[-1][1] if self.open else None
+
     def close_to(self, position: int) -> None:
+        for tag, _ in self.open[position:]:
+            self.counts[tag] -= 1
+            self.unshown -= tag in UNSHOWN_TAGS
         del self.open[position:]
+        while self.open_blocks and self.open_blocks[-1] >= position:
+            self.open_blocks.pop()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -114,26 +144,40 @@ class BlockParser(HTMLParser):
             self.imply_ends(tag)
         elif tag == "br":
             self.parts.append(" ")
-        if tag not in VOID_TAGS:
-            within = bool(self.open) and self.open[-1][1]
-            self.open.append((tag, within or self.is_excluded(tag, attributes)))
+        if tag in VOID_TAGS:
+            return
+        within = self.exclusion()
+        if tag in STORY_TAGS and not (within and within.certain):
+            self.all_counts[tag] += 1
+            if within:
+                within.held[tag] += 1
+        excluded = self.is_excluded(tag, attributes)
+        if excluded:
+            supposed = excluded == "supposed"
+            within = Exclusion(within, supposed, certain=not supposed or bool(within and within.certain))
+            self.exclusions.append(within)
+        if tag in BLOCK_TAGS:
+            self.open_blocks.append(len(self.open))
+        self.open.append((tag, within))
+        self.counts[tag] += 1
+        self.unshown += tag in UNSHOWN_TAGS
 
     def imply_ends(self, tag: str) -> None:
         ended = IMPLIED_ENDS.get(tag, ())
-        for position in range(len(self.open) - 1, -1, -1):
-            above = self.open[position][0]
-            if above == "p" or above in ended:
-                self.close_to(position)
-            elif above in BLOCK_TAGS:
-                break
+        while self.open_blocks and (above := self.open[self.open_blocks[-1]][0]) and (above == "p" or above in ended):
+            self.close_to(self.open_blocks[-1])
 
-    def is_excluded(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    def is_excluded(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool | str:
+        """Whether an element stands around the story, for certain or as "supposed" by its name."""
+        if tag == "form":
+            return "supposed"
         if tag in EXCLUDED_TAGS:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         if tag == "header":  # of the page; an article's own header holds its title
-            return not any(above in ("article", "main") for above, _ in self.open)
+            return not (self.counts["article"] or self.counts["main"])
+        supposed: bool | str = False
         for name, value in attributes:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -141,22 +185,28 @@ class BlockParser(HTMLParser):
                 continue
             if name == "role" and value.lower() in EXCLUDED_ROLES:
                 return True
-            if name in ("class", "id") and any(w.lower() in EXCLUDED_NAMES for w in WORDS_IN_NAME.findall(value)):
-                return True
+            if name in ("class", "id"):
+                words = {word.lower() for word in WORDS_IN_NAME.findall(value)}
+                if words & COMMENT_NAMES:
+                    return True
+                if words & EXCLUDED_NAMES:
+                    supposed = "supposed"
             if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        return False
+        return supposed
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+        if not self.counts[tag]:
+            return
         for position in range(len(self.open) - 1, -1, -1):
             if self.open[position][0] == tag:
                 self.close_to(position)
                 break
 
     def handle_data(self, data: str) -> None:
-        if any(tag in UNSHOWN_TAGS for tag, _ in self.open):
+        if self.unshown:
             return
         self.parts.append(data)
         if any(tag == "a" for tag, _ in self.open[-4:]):
@@ -165,6 +215,14 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self.end_block()
+        for exclusion in reversed(self.exclusions):  # inner ones first
+            if exclusion.above:
+                exclusion.above.held += exclusion.held
+        for exclusion in self.exclusions:
+            holds_story = exclusion.supposed and any(exclusion.held[tag] == self.all_counts[tag] == 1 for tag in STORY_TAGS)
+            exclusion.excluded = not holds_story or bool(exclusion.above and exclusion.above.excluded)
+        for block in self.blocks:
+            block.excluded = bool(block.exclusion and block.exclusion.excluded)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -188,48 +246,51 @@ def first_label(block: Block) -> bool | None:
     return None if stop_words >= FEW_STOP_WORDS else False
 
 
-def with_hints(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
-    """``labels``, where <article> or else <main> decides what text figures alone don't show.
+def story_element(blocks: list[Block], labels: list[bool | None]) -> list[bool] | None:
+    """Which blocks lie within <article> or else <main>, if that holds the story.
 
-    The element counts only if it holds at least as much of the text found so
-    far as the rest of the page, so not if it is a teaser beside the story.
+    It does if it has at least as much of the text found so far as the rest of
+    the page, so not if it is a teaser beside the story.
     """
     for inside in ([b.in_article for b in blocks], [b.in_main for b in blocks]):
         found = [0, 0]
         for block, label, within in zip(blocks, labels, inside, strict=True):
             found[within] += len(block.text) if label else 0
         if found[True] >= found[False] and any(w and not b.excluded for b, w in zip(blocks, inside, strict=True)):
-            return [
-                label or within and not (block.excluded or block.in_list and block.link_share > MOST_LINKS)
-                for block, label, within in zip(blocks, labels, inside, strict=True)
-            ]
-    return labels
+            return inside
+    return None
+
+
+def settled(labels: list[bool | None], undecided: bool) -> list[bool]:
+    """``labels`` with each None replaced by the nearest label; text wins a tie, and ``undecided`` is for no label at all."""
+    decided = [i for i, label in enumerate(labels) if label is not None]
+    if not decided:
+        return [undecided] * len(labels)
+    result = []
+    for i, label in enumerate(labels):
+        after = bisect_left(decided, i)
+        near = decided[max(0, after - 1) : after + 1]
+        result.append(labels[min(near, key=lambda j: (abs(i - j), not labels[j]))] if label is None else label)
+    return result
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of a page that form its main text."""
-    labels = with_hints(blocks, [first_label(block) for block in blocks])
-    left: list[tuple[int, bool | None]] = []
-    last: tuple[int, bool | None] = (-1, None)
-    for position, label in enumerate(labels):
-        left.append(last)
-        last = last if label is None else (position, label)
-    kept, last = [], (len(labels), None)
-    for position in range(len(labels) - 1, -1, -1):
-        label = labels[position]
-        if label is None:
-            before, after = left[position], last
-            if before[1] is None or after[1] is None or before[1] == after[1]:
-                label = after[1] if before[1] is None else before[1]
-            else:  # the nearer one decides, and text wins a tie
-                nearer = (position - before[0]) - (after[0] - position)
-                label = True if nearer == 0 else before[1] if nearer < 0 else after[1]
-            label = True if label is None else label
-        else:
-            last = (position, label)
-        if label:
-            kept.append(blocks[position])
-    return kept[::-1]
+    """The blocks of a page that form its main text.
+
+    Within the element that holds the story, only links in lists are certain not
+    to be text, so other blocks are left to their neighbours.  Short blocks
+    follow neighbours on their own side of that element's border.
+    """
+    labels = [first_label(block) for block in blocks]
+    inside = story_element(blocks, labels)
+    if inside is None:
+        return [block for block, kept in zip(blocks, settled(labels, True)) if kept]
+    kept: dict[int, bool] = {}
+    for side in (True, False):
+        places = [i for i, within in enumerate(inside) if within == side and not blocks[i].excluded]
+        open_ = lambda i: side and labels[i] is False and not (blocks[i].in_list and blocks[i].link_share > MOST_LINKS)
+        kept |= dict(zip(places, settled([None if open_(i) else labels[i] for i in places], side)))
+    return [block for i, block in enumerate(blocks) if kept.get(i)]
 
 
 def main_text(html: str) -> str:

@@ -118,6 +118,16 @@ def test_secrets_match_plain_search(spark):
     assert 'é [secret]" and TOKEN:short' in clean and None in clean and "nothing" in clean
 
 
+def test_many_secrets_in_one_text(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "BLOCK", 7)
+    # The credentials are made up for this test; the second one of each line lies within the first.
+    parts = [f"é line {i}\n" for i in range(3000)]
+    text = "".join(f"{part}token={i:032x}" for i, part in enumerate(parts))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "token=abcdefabcdef0123"), (3, "")], "doc_id long, text string")
+    clean = sorted(map(tuple, secrets.redact(docs).collect()))
+    assert clean == [(1, "".join(f"{part}[secret]" for part in parts))] * 2 + [(2, "[secret]"), (3, "")]
+
+
 def test_trigram_queries_follow_the_patterns():
     assert secrets.trigram_query("AKIA[A-Z0-9]{14,}") == [[frozenset({"aki", "kia"})]]
     assert secrets.trigram_query("[0-9a-f]{16,}") == []
@@ -269,6 +279,36 @@ def test_page_text_holds_a_story_outside_a_teaser_article(element):
     assert html_text.main_text(page).startswith("\n\n".join(["Heading", *map(str.strip, story)]))
 
 
+STORY = "".join(f"<p>This is part {i} of the story, and it is there for the reader to enjoy in the evening.</p>" for i in range(4))
+
+
+@pytest.mark.parametrize("wrapper", [
+    "div class='has-sidebar'", "div class='no-sidebar'", "div class='content-sidebar-wrap'", "div class='share-buttons-enabled'", "form",
+])
+def test_a_wrapper_of_the_whole_page_keeps_the_article(wrapper):
+    page = (
+        f"<body><{wrapper}><article><h1>Title</h1>{STORY}<p>- 42 -</p></article><div class='sidebar'>Other pages of ours</div>"
+        f"<div class='comments'><article><p>I like that this is there for us to read.</p></article></div></{wrapper.split()[0]}></body>"
+    )
+    found = html_text.main_text(page)
+    assert found.startswith("Title\n\nThis is part 0") and found.endswith("- 42 -")
+
+
+def test_short_blocks_follow_their_neighbours_within_an_article():
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Tag {i}</a></li>" for i in range(5)) + "</ul>"
+    page = f"<body><p>Wednesday</p><article><h1>Title</h1>{STORY}<p>The end.</p>{links}<p>Filed above</p>{links}</article></body>"
+    found = html_text.main_text(page).split("\n\n")
+    assert found[0] == "Title" and found[-1] == "The end." and len(found) == 6
+
+
+def test_unclosed_tags_take_little_time():
+    import time
+
+    begin = time.process_time()
+    found = html_text.main_text("<body>" + "<b>word <i>more</u><div></div>" * 8_000)
+    assert found.count("word") == 8_000 and time.process_time() - begin < 3
+
+
 @pytest.fixture(scope="module")
 def definition() -> str:
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
