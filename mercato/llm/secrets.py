@@ -121,9 +121,12 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 def postings(documents: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """The inverted index of ``documents`` for the given trigrams: trigram, doc_id, text_hash."""
-    lowered = documents.select(*KEY, F.lower("text").alias("lowered"))
-    held = F.filter(F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(F.col("lowered"), trigram))
-    return lowered.select(F.explode(held).alias("trigram"), *KEY)
+    # As the only entry of an array, a text is lower-cased once and not for every trigram.
+    held = F.transform(
+        F.array(F.lower("text")),
+        lambda lowered: F.filter(F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(lowered, trigram)),
+    )
+    return documents.select(F.explode(F.flatten(held)).alias("trigram"), *KEY)
 
 
 def candidates(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -152,12 +155,15 @@ def candidates(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def can_match(text: Column, rules: Sequence[Rule]) -> Column:
     """Whether ``text`` holds the trigrams that a match of any of ``rules`` needs."""
-    lowered, no = F.lower(text), F.lit(False)
-    holds = lambda trigrams: reduce(Column.__and__, [F.contains(lowered, F.lit(t)) for t in sorted(trigrams)])
-    either = lambda conditions: reduce(Column.__or__, conditions, no)
-    return either(
-        reduce(Column.__and__, [either(map(holds, options)) for options in trigram_query(rule.pattern)]) for rule in rules
-    )
+    either = lambda conditions: reduce(Column.__or__, conditions, F.lit(False))
+
+    def holds_any(lowered: Column) -> Column:
+        holds = lambda trigrams: reduce(Column.__and__, [F.contains(lowered, F.lit(t)) for t in sorted(trigrams)])
+        return either(
+            reduce(Column.__and__, [either(map(holds, options)) for options in trigram_query(rule.pattern)]) for rule in rules
+        )
+
+    return F.exists(F.array(F.lower(text)), holds_any)
 
 
 def matches(text: Column, rule: Rule, place: int) -> Column:
