@@ -85,7 +85,8 @@ def load_sales_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFram
     Records that do not fit the declared schema, such as those with a missing
     field or a price that is no number, go to ``out_dir/outcome=rejected`` with
     their text in column ``record``.  A date that names no day is NULL, and its
-    row stays.  Returns the enriched sales as read back from storage.
+    row stays.  Fields may hold line breaks, so one task reads a whole file: a
+    large export should come as many files.  Returns the enriched sales as read back from storage.
     """
     schema = StructType([*PURCHASES.fields, StructField("record", StringType())])
     records = csv_scan(spark, csv_path, schema, multiline=True, rejected="record")
