@@ -71,16 +71,16 @@ def item_seeds(benchmark: DataFrame) -> DataFrame:
     return whole.mapInPandas(seeds, "seed long, item_id long, item_at int, item_words int")
 
 
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """One bit for each value of a seed's lowest FILTER_BITS bits: whether any seed has it."""
-    low = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def seed_filter(seeds: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarray:
+    """One bit for each value of a seed's lowest ``filter_bits`` bits: whether any seed has it."""
+    low = F.col("seed").bitwiseAND(F.lit((1 << filter_bits) - 1))
     parts = (
         seeds.select(low.alias("low"))
         .groupBy(F.bitmap_bucket_number("low").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("low")).alias("bits"))
-        .collect()  # 2 ** FILTER_BITS bits at most
+        .collect()  # 2 ** filter_bits bits at most
     )
-    bits = np.zeros((1 << FILTER_BITS) + 1, bool)
+    bits = np.zeros((1 << filter_bits) + 1, bool)
     for bucket, part in parts:
         if bucket == 0:  # holds only the value 0, set below
             continue

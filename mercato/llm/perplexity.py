@@ -3,8 +3,10 @@
 The model counts word n-grams of trusted documents.  Its log-probabilities are
 kept as one value for each n-gram, such that the values of all n-grams in a text
 add up to the text's log-probability.  So each document's n-grams are joined with
-the model once, and neither side has to fit into one machine.  Some labelled
-documents are held out of the model: they show where to draw the limits.
+the model once, and neither side has to fit into one machine.  A table of fixed
+size with the most frequent n-grams goes to all tasks, which leaves the rare ones
+for the join.  Some labelled documents are held out of the model: they show where
+to draw the limits.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from mercato.llm.batches import in_small_batches
-from mercato.llm.decontamination import BASE, WordHashes
-from mercato.session import reliable_checkpoint
+from mercato.llm.decontamination import BASE, WordHashes, seed_filter
+from mercato.session import discard_scratch, reliable_checkpoint, scratch_path
 
 ORDER = 3
 #: Hashes of an n-gram's words; shorter ones begin with NONE.
@@ -30,6 +33,10 @@ NONE, START, END = 0, 1, 2
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Words whose n-grams are counted at a time.
 WORDS_AT_ONCE = 200_000
+#: N-grams, the most frequent ones, whose values are sent to all tasks: a few MB whatever the size of the model.
+FREQUENT = 1 << 19
+#: Bits of the filter for unknown n-grams: 8 MB whatever the size of the model.  A full one only costs traffic.
+FILTER_BITS = 26
 
 #: One in so many labelled documents is held out of the model.
 HELD_OUT = 5
@@ -61,13 +68,18 @@ def ngrams(words: np.ndarray, order: int) -> np.ndarray:
     return np.stack([np.full(size, NONE)] * (ORDER - order) + rows)
 
 
-def counted(grams: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different n-grams of each group, their groups and their numbers."""
-    key = group.astype(np.uint64)
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each column of ``grams``."""
+    key = np.zeros(grams.shape[1], np.uint64)
     for words in grams:
         key = (key ^ (key >> np.uint64(29))) * BASE + words.view(np.uint64)
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    return grams[:, first], group[first], n
+    key = (key ^ (key >> np.uint64(32))) * BASE
+    return (key ^ (key >> np.uint64(29))).view(np.int64)
+
+
+@F.pandas_udf(LongType())
+def gram_of(*words: pd.Series) -> pd.Series:
+    return pd.Series(gram_hashes(np.stack([w.to_numpy(np.int64) for w in words])))
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
@@ -77,21 +89,31 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             grams = np.concatenate([ngrams(word_hashes(text, hashes), ORDER) for text in batch["text"]], axis=1)
-            found, _, n = counted(grams, np.zeros(grams.shape[1], np.int64))
-            yield pd.DataFrame({**dict(zip(WORDS, found, strict=True)), "n": n})
+            _, first, n = np.unique(gram_hashes(grams), return_index=True, return_counts=True)
+            yield pd.DataFrame({**dict(zip(WORDS, grams[:, first], strict=True)), "n": n})
 
     schema = ", ".join(f"{w} long" for w in WORDS) + ", n long"
     return texts.select("text").mapInPandas(count, schema).groupBy(*WORDS).agg(F.sum("n").alias("n"))
 
 
-def document_ngrams(documents: DataFrame) -> DataFrame:
-    """The different n-grams of 1 to ORDER words of each text: copy, WORDS, n, n_words (of the whole text)."""
+def document_ngrams(documents: DataFrame, frequent: pd.DataFrame, known: np.ndarray) -> DataFrame:
+    """What each text (copy, text) takes from the model, in two kinds of rows: copy, gram, n, value, toxicity, n_words.
+
+    One row for each text sums up its n-grams in ``frequent`` (gram, value,
+    toxicity; sorted by gram) and has no n; its gram is the text's own hash.  The
+    others are the text's remaining n-grams and their numbers, but for those that
+    the bits of ``known`` rule out.  A text that comes again in a batch is left out.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (*(frequent[c].to_numpy() for c in ("gram", "value", "toxicity")), known)
+    )
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             held: list[tuple[int, np.ndarray]] = []
             size = 0
+            batch = batch.drop_duplicates("copy")
             for copy, text in zip(batch["copy"], batch["text"], strict=True):
                 held.append((copy, word_hashes(text, hashes)))
                 size += len(held[-1][1])
@@ -102,22 +124,72 @@ def document_ngrams(documents: DataFrame) -> DataFrame:
                 yield from frames(held)
 
     def frames(held: list[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        common, values, toxicities, bits = shared.value
         copies = np.array([copy for copy, _ in held], np.int64)
-        n_words = np.array([len(words) - ORDER for _, words in held], np.int32)
+        value, toxicity = np.zeros(len(held)), np.zeros(len(held))
+        rare = []
         for order in range(1, ORDER + 1):
             each = [ngrams(words, order) for _, words in held]
             number = np.repeat(np.arange(len(held)), [grams.shape[1] for grams in each])
-            found, at, n = counted(np.concatenate(each, axis=1), number)
-            yield pd.DataFrame({
-                "copy": copies[at], **dict(zip(WORDS, found, strict=True)), "n": n.astype(np.int32), "n_words": n_words[at],
-            })
+            grams = gram_hashes(np.concatenate(each, axis=1))
+            low = grams & ((1 << FILTER_BITS) - 1)
+            maybe = (bits[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
+            grams, number = grams[maybe], number[maybe]
+            if len(common):
+                place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                found = common[place] == grams
+                value += np.bincount(number[found], values[place[found]], len(held))
+                np.maximum.at(toxicity, number[found], toxicities[place[found]])
+                grams, number = grams[~found], number[~found]
+            rare.append((number, grams))
+        number, grams = map(np.concatenate, zip(*rare))
+        order = np.lexsort((grams, number))
+        number, grams = number[order], grams[order]
+        first = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (np.diff(grams, prepend=0) != 0))
+        yield pd.DataFrame({
+            "copy": copies[number[first]], "gram": grams[first], "n": np.diff(first, append=len(grams)).astype(np.int32),
+            "value": None, "toxicity": None, "n_words": None,
+        })
+        n_words = np.array([len(words) - ORDER for _, words in held], np.int32)
+        yield pd.DataFrame({
+            "copy": copies, "gram": copies, "n": None, "value": value, "toxicity": toxicity, "n_words": n_words,
+        })
+
+    return documents.select("copy", "text").mapInPandas(
+        rows, "copy long, gram long, n int, value double, toxicity double, n_words int"
+    )
+
+
+def ngram_levels(trusted: DataFrame, folder: str) -> list[DataFrame]:
+    """How often the n-grams of each order occur in ``trusted``, lower orders by different words before; in ``folder``."""
+    levels: list[DataFrame] = []
+    for order in range(ORDER, 0, -1):
+        counts = (
+            levels[0].groupBy(*WORDS[-order:]).agg(F.count("*").alias("n")) if levels
+            else ngram_counts(trusted.where("text is not null"))
+        )
+        counts.write.parquet(f"{folder}/{order}")
+        levels.insert(0, trusted.sparkSession.read.schema(counts.schema).parquet(f"{folder}/{order}"))
+    return levels
 
-    schema = "copy long, " + ", ".join(f"{w} long" for w in WORDS) + ", n int, n_words int"
-    return documents.select("copy", "text").mapInPandas(rows, schema)
+
+def frequent_ngrams(levels: list[DataFrame]) -> DataFrame:
+    """The hashes of the most frequent n-grams of all orders, FREQUENT at most: gram."""
+    step = F.floor(8 * F.log2("n")).alias("step")  # a few hundred values at most
+    whole = [level.select(*[F.col(w) if w in level.columns else F.lit(NONE).cast("long").alias(w) for w in WORDS], step) for level in levels]
+    grams = reduce(DataFrame.unionByName, whole)
+    sizes = grams.groupBy("step").count().orderBy(F.desc("step")).collect()
+    within = [row["step"] for row, upto in zip(sizes, np.cumsum([row["count"] for row in sizes]), strict=True) if upto <= FREQUENT]
+    return grams.where(F.col("step") >= (within[-1] if within else float("inf"))).select(gram_of(*WORDS).alias("gram"))
 
 
 def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Interpolated modified Kneser-Ney model of ``trusted`` (column ``text``): gains, rests and a number.
+    """The model of ``trusted`` (column ``text``), see model()."""
+    return model(ngram_levels(trusted, scratch_path(trusted.sparkSession, "ngrams")))
+
+
+def model(levels: list[DataFrame]) -> tuple[DataFrame, DataFrame, float]:
+    """Interpolated modified Kneser-Ney model of n-gram counts: gains, rests and a number.
 
     A word's log-probability after others is that number, the log-probability of
     an unknown word, plus the gains of the n-grams that end with the word and the
@@ -125,9 +197,6 @@ def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     Lower orders use the number of different words seen before instead of counts.
     Each order takes one discount for n-grams seen once, twice, and more often.
     """
-    levels = [reliable_checkpoint(ngram_counts(trusted.where("text is not null")))]
-    for first in range(1, ORDER):
-        levels.insert(0, reliable_checkpoint(levels[0].groupBy(*WORDS[first:]).agg(F.count("*").alias("n"))))
     whole = lambda rows, value: rows.select(
         *[F.col(w) if w in rows.columns else F.lit(NONE).cast("long").alias(w) for w in WORDS], value.alias("value")
     )
@@ -217,25 +286,41 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
         F.bool_and((F.col("quality") == 1) & ~toxic).alias("trusted"), F.bool_or(toxic).alias("toxic"),
         F.bool_or(F.col("quality") == 0).alias("poor"),
     ).withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0).na.fill(False)
-    own = in_small_batches(documents).select("doc_id", "text", "lang", F.xxhash64("doc_id", "lang", "text").alias("copy"))
+    own = in_small_batches(documents).select("doc_id", "text", "lang", F.xxhash64("text").alias("copy"))
     texts = own.where("text is not null")
     examples = texts.join(verdicts.where("not held_out"), "doc_id")
-    gains, rests, unknown = train(examples.where("trusted"))
 
-    gram = F.xxhash64(*WORDS).alias("gram")
-    values = gains.unionByName(rests).select(gram, "value", F.lit(None).cast("double").alias("toxicity")).unionByName(
-        toxic_words(examples).select(gram, F.lit(0.0).alias("value"), "toxicity")
+    spark = documents.sparkSession
+    folder = scratch_path(spark, "perplexity")
+    levels = ngram_levels(examples.where("trusted"), f"{folder}/counts")
+    gains, rests, unknown = model(levels)
+    gram = gram_of(*WORDS).alias("gram")
+    gains.unionByName(rests).select(gram, F.col("value").cast("float"), F.lit(None).cast("float").alias("toxicity")).unionByName(
+        toxic_words(examples).select(gram, F.lit(0).cast("float").alias("value"), F.col("toxicity").cast("float"))
+    ).write.parquet(f"{folder}/values")
+    values = spark.read.parquet(f"{folder}/values")
+    frequent = (
+        values.join(F.broadcast(frequent_ngrams(levels)), "gram").toPandas()
+        .groupby("gram", as_index=False).agg({"value": "sum", "toxicity": "max"}).fillna(0)
     )
-    sums = document_ngrams(texts).select("copy", gram, "n", "n_words").join(values, "gram").groupBy("copy").agg(
-        F.sum(F.col("n") * F.col("value")).alias("value"), F.max("toxicity").alias("toxicity"), F.max("n_words").alias("n_words")
+    discard_scratch(spark, f"{folder}/counts")
+
+    found = document_ngrams(texts, frequent, seed_filter(values.select(F.col("gram").alias("seed")), FILTER_BITS))
+    sums = (
+        found.join(values.select("gram", F.col("value").alias("each"), F.col("toxicity").alias("marks")), "gram", "left")
+        .groupBy("copy").agg(
+            # a text that came in several batches was added up
+            (F.sum(F.coalesce("value", F.col("n") * F.col("each"))) / F.count("n_words")).alias("value"),
+            F.max(F.greatest("toxicity", "marks")).alias("toxicity"), F.max("n_words").alias("n_words"),
+        )
     )
     rows = own.groupBy("doc_id", "lang", "copy").agg(F.count("*").alias("rows"), F.bool_or(F.col("text").rlike(r"\S")).alias("judged"))
     scored = reliable_checkpoint(rows.join(sums, "copy", "left").select(
         "doc_id", "lang", "rows", F.coalesce("judged", F.lit(False)).alias("judged"), "n_words",
         F.coalesce("lang", F.lit("")).alias("__lang"), F.coalesce("toxicity", F.lit(0.0)).alias("toxicity"),
-        # n-grams of repeated rows were added up
-        (-F.col("value") / F.col("rows") / (F.col("n_words") + 1) - unknown).alias("surprise"),
+        (-F.col("value") / (F.col("n_words") + 1) - unknown).alias("surprise"),
     ))
+    discard_scratch(spark, folder)
 
     held_out = scored.where("judged and surprise is not null").join(verdicts.where("held_out"), "doc_id")
     return judged(scored, held_out)
