@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Phrases of notices that stand around an article rather than in it.
+#: Phrases of notices that stand around an article rather than in it: English, French, German, Spanish.
 BOILERPLATE = (
-    r"(?i)\b(?:accept (?:all )?cookies|we use cookies|cookie policy|privacy policy|terms of (?:use|service)"
+    r"(?i)\b(?:(?:accept (?:all )?cookies|we use cookies|cookie policy|privacy policy|terms of (?:use|service)"
     r"|all rights reserved|enable javascript|javascript is (?:disabled|required)|sign up for our newsletter"
     r"|click here to|read more|share this (?:article|page|post)|follow us on|lorem ipsum)\b"
+    r"|nous utilisons des cookies|accepter (?:tous )?les cookies|politique de confidentialité|mentions légales"
+    r"|tous droits réservés|conditions (?:générales )?d['’]utilisation|activer javascript|lire la suite"
+    r"|abonnez-vous à notre|partager cet article|suivez-nous sur"
+    r"|wir verwenden cookies|cookies akzeptieren|datenschutzerklärung|nutzungsbedingungen|alle rechte vorbehalten"
+    r"|javascript aktivieren|jetzt weiterlesen|newsletter abonnieren|artikel teilen|folgen sie uns auf"
+    r"|(?:utilizamos|aceptar(?: todas las)?) cookies|política de (?:privacidad|cookies)|términos (?:de uso|y condiciones)"
+    r"|todos los derechos reservados|habilitar javascript|leer más|suscríbete a nuestr|compartir este artículo|síguenos en)"
 )
+#: Words of a line up to which such a phrase makes it a notice; a longer paragraph only mentions it.
+NOTICE_WORDS = 25
 #: What separates the entries of a menu that was flattened into a line.
 NAVIGATION = r"[|»›·•→]"
 
@@ -79,13 +88,13 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads like prose.
 
     It fails if at least one word in three carries a symbol, a doubled mark or
-    a menu separator; if it has a phrase of a notice; or if it is a fragment of
+    a menu separator; if it is short and has a phrase of a notice; or if it is a fragment of
     one or two words without a sentence's end.
     """
     n_words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     marks = F.regexp_count(line, F.lit(rf"{SYMBOLS}+|[!?]{{2,}}|{NAVIGATION}"))
     fragment = (n_words < 3) & ~line.rlike(r"[.!?:;…\"”»)]\s*$")
-    return ~((marks * 3 >= n_words) & (marks > 0) | line.rlike(BOILERPLATE) | fragment)
+    return ~((marks * 3 >= n_words) & (marks > 0) | fragment | (n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:

@@ -98,6 +98,17 @@ def test_lines_of_menus_and_notices_are_removed(spark):
     assert found[3]["kept"] and "cookies" not in found[3]["clean_text"]
 
 
+@pytest.mark.parametrize("notice", [
+    "Read more about this in our privacy policy.", "Nous utilisons des cookies.", "Tous droits réservés, mentions légales",
+    "Wir verwenden Cookies, siehe Datenschutzerklärung.", "Alle Rechte vorbehalten.", "Utilizamos cookies propias y de terceros.",
+    "Política de privacidad y aviso legal",
+])
+def test_notices_go_in_four_languages_but_paragraphs_that_mention_them_stay(spark, notice):
+    story, paragraph = prose(1, 100), " ".join(f"{prose(2, 40)} {notice}".split())
+    docs = spark.createDataFrame([(1, f"{story}\n{notice}\n{paragraph}")], "doc_id long, text string")
+    assert quality_rules.judge_documents(docs).first()["clean_text"] == f"{story}\n{paragraph}"
+
+
 def test_secrets_match_plain_search(spark):
     # All credentials here are made up for this test.
     texts = [
@@ -224,6 +235,34 @@ def test_toxic_documents_in_clean_prose_are_dropped(spark):
     assert {r["doc_id"] for r in found if not r["kept"]} == {i for i in range(400) if i % 4 == 0}
 
 
+@pytest.mark.parametrize("frequent", [0, 60, 1 << 19])
+def test_perplexity_adds_up_the_model_word_by_word(spark, monkeypatch, frequent):
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    texts = {i: prose(i, 20 + i) for i in range(40)} | {50: prose(3, 23), 51: "unknown words " + prose(4, 30), 52: "x"}
+    docs = spark.createDataFrame([(i, text, "en") for i, text in texts.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(perplexity.HELD_OUT)) == 0
+    gains, rests, unknown = perplexity.train(docs.where(F.col("doc_id") < 40).where(~held_out))
+    gain, rest = ({tuple(r)[:-1]: r["value"] for r in table.collect()} for table in (gains, rests))
+
+    def surprise(text: str) -> tuple[float, int]:
+        w = [0, *perplexity.word_hashes(text, decontamination.WordHashes()).tolist()]
+        places = range(perplexity.ORDER, len(w))
+        each = [
+            unknown + gain.get((0, 0, w[i]), 0) + rest.get((0, 0, w[i - 1]), 0) + gain.get((0, w[i - 1], w[i]), 0)
+            + rest.get((0, w[i - 2], w[i - 1]), 0) + gain.get((w[i - 2], w[i - 1], w[i]), 0) for i in places
+        ]
+        return -sum(each) / len(each), len(each) - 1
+
+    found = by_id(perplexity.classify_documents(docs, labels).collect())
+    medians = []  # each text counts as STEADYING more words of the language's median
+    for doc_id, text in texts.items():
+        value, n = surprise(text)
+        steadied = np.log(found[doc_id]["perplexity"])
+        medians.append((steadied * (n + perplexity.STEADYING) - value * n) / perplexity.STEADYING)
+    assert np.allclose(medians, medians[0], atol=1e-4)
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     rows = spark.createDataFrame([(prose(i, 12),) for i in range(30)], "text string")
     gains, rests, unknown = perplexity.train(rows)
