@@ -1,7 +1,8 @@
 """Readers for the Parquet tables of a workload folder.
 
 A workload folder holds one ``<name>.parquet`` per table.  Every reader applies
-the declared schema, so downstream operators see stable types.
+the declared schema, so downstream operators see stable types.  Event times are
+UTC: the session's time zone (``spark.sql.session.timeZone``) has to be UTC.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` with its declared schema."""
-    use_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -35,9 +35,3 @@ def sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
-
-
-def use_utc(spark: SparkSession) -> None:
-    """Event times are UTC; show timestamps in UTC too."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
