@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from mercato.operators import baskets, text, versions
@@ -62,3 +63,15 @@ def test_revisions_after_month_close(spark):
     ], PURCHASES)
     found = {tuple(r) for r in versions.month_close_revisions(enrich_sales(purchases)).collect()}
     assert found == {(2025, 1, 2, 6.0, 2, 11.0), (2025, 2, 0, 0.0, 1, 4.0)}
+
+
+def test_each_pair_of_products_leaves_a_task_once(monkeypatch):
+    """However many baskets hold a pair, and however their pairs are dealt out."""
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 4)
+    lists = [[1, 3, 5, 7], [3, 5], [2], [1, 3, 5, 7], [5, 7]]
+    batches = [pa.record_batch({"items": pa.array(part, pa.list_(pa.int32()))}) for part in (lists[:3], lists[3:])]
+    passed_on = [row for batch in baskets._pair_counter(2)(iter(batches)) for row in batch.to_pylist()]
+    found = {(row["pair"] >> 32, row["pair"] & 0xFFFFFFFF): row["n"] for row in passed_on}
+    assert len(found) == len(passed_on)
+    # Lists are paired from their first two items on; the pairs of later ones are another part's.
+    assert found == {(1, 3): 2, (1, 5): 2, (1, 7): 2, (3, 5): 3, (3, 7): 2, (5, 7): 1}
