@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mercato.functions import oracle_sql as osql
 from mercato.functions.money import line_cents, to_money
 from mercato.operators.sales import enrich_sales
+from mercato.session import stored
 
 
 def tidy_spaces(text: Column) -> Column:
@@ -47,7 +48,8 @@ def clean_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.select(
         "product_id", F.col("product_name").alias("catalog_name"), F.col("category").alias("catalog_category")
     )
-    regions = usual_spellings(purchases.select(tidy_spaces(F.col("region")).alias("region")), "region")
+    # Stored, so that Spark knows how few regions there are and doesn't gather the sales of each in one task.
+    regions = stored(usual_spellings(purchases.select(tidy_spaces(F.col("region")).alias("region")), "region"), "regions")
     joined = typed.join(catalog, "product_id", "left").join(
         regions, F.lower(tidy_spaces(F.col("region"))) == F.col("folded"), "left"
     )

@@ -75,3 +75,15 @@ def test_each_pair_of_products_leaves_a_task_once(monkeypatch):
     assert len(found) == len(passed_on)
     # Lists are paired from their first two items on; the pairs of later ones are another part's.
     assert found == {(1, 3): 2, (1, 5): 2, (1, 7): 2, (3, 5): 3, (3, 7): 2, (5, 7): 1}
+
+
+def test_sales_of_one_region_are_not_gathered(spark):
+    """The sales are dealt out by transaction only, although the export is too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        tables = [spark.read.parquet(f"{workload('sf0.01')}/{name}.parquet") for name in ("purchases", "products")]
+        plan = versions.clean_sales(*tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
