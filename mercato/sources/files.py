@@ -19,6 +19,8 @@ CSV_OPTIONS = {
 }
 # The reader turns a field equal to nullValue into NULL.  Unquoted empty fields
 # are NULL regardless; a marker that never occurs keeps quoted "" as an empty string.
+#: Records in a written CSV file at most: files with line breaks in their fields are read by one task each.
+RECORDS_PER_FILE = 500_000
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000"}
 
 
@@ -49,9 +51,9 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headered CSV to the folder ``path``.
 
     By default an existing folder is an error; ``mode="overwrite"`` replaces
-    what an earlier run wrote there.
+    what an earlier run wrote there.  A large table becomes many files.
     """
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

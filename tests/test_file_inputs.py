@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 from mercato.plans import jobs, streams, text
+from mercato.sources import files
 
 HEADER = "transaction_id,date,customer_id,product_id,product_name,category,quantity,price,region,source_file"
 
@@ -65,3 +66,11 @@ def test_word_counts_of_text_files(spark, scratch_dir):
     assert {tuple(r) for r in text.text_file_word_counts(spark, files).collect()} == {
         ("loose", "compra,", 1), ("loose", "compra", 3), ("loose", "ação", 1), ("alpha", "compra", 3),
     }
+
+
+def test_large_tables_become_many_csv_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_PER_FILE", 10)
+    files.csv_sink(spark.range(0, 95, numPartitions=1), f"{scratch_dir}/csv")
+    written = files.csv_scan(spark, f"{scratch_dir}/csv", multiline=True)
+    assert len(written.inputFiles()) == 10
+    assert sorted(r["id"] for r in written.collect()) == list(range(95))
