@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mercato.functions import oracle_sql as osql
 from mercato.functions.money import line_cents, to_money
 from mercato.operators.sales import enrich_sales
-from mercato.session import stored
+from mercato.session import dealt_out, stored
 
 
 def tidy_spaces(text: Column) -> Column:
@@ -85,11 +85,8 @@ def month_close_revisions(sales: DataFrame) -> DataFrame:
     not, so one window over a transaction's few versions settles both states.
     """
     load_day = F.regexp_extract("source_file", r"^exports/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    versions = (
-        sales.select("transaction_id", "source_file", "date", line_cents().alias("cents"), load_day.alias("load_day"))
-        .repartition("transaction_id")
-        .dropDuplicates(["transaction_id", "source_file"])
-    )
+    delivered = sales.select("transaction_id", "source_file", "date", line_cents().alias("cents"), load_day.alias("load_day"))
+    versions = dealt_out(delivered, "transaction_id").dropDuplicates(["transaction_id", "source_file"])
     in_order = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_last("load_day"), "source_file")
     close = F.last_day("date")
     states = versions.select(

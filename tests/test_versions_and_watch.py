@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
+from mercato import session
 from mercato.operators import baskets, text, versions
 from mercato.plans import analytics, jobs, streams
 from mercato.plans import text as text_jobs
@@ -87,3 +88,14 @@ def test_sales_of_one_region_are_not_gathered(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_more_sales_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    from mercato.operators.sales import enrich_sales
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    rows = [(f"T{i}", "2025-01-02", "C", "P", "n", "c", 1, 1.0, "r", "exports/2025-01-02/a.csv") for i in range(195)]
+    sales = enrich_sales(spark.createDataFrame(rows, PURCHASES))
+    revisions = versions.month_close_revisions(sales)
+    assert ", 20), REPARTITION_BY_NUM" in revisions._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in revisions.collect()] == [(2025, 1, 195, 195.0, 195, 195.0)]
