@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import dealt_out
+
 
 def catalog_enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every sales row with catalog_name, catalog_category and base_price (NULL when unknown)."""
@@ -71,13 +73,18 @@ def union_sales_batches(*batches: DataFrame, distinct: bool = True) -> DataFrame
     """Append export batches by column name; with ``distinct``, keep identical rows once (NULLs equal).
 
     Rows that share a transaction id but differ anywhere, such as corrections,
-    all stay.  The de-duplication aggregates map-side first, so a row repeated
-    many times is reduced inside each task before it is shuffled.
+    all stay.  Rows are dealt out before they are compared, and a task holds
+    copies once, so its memory depends neither on the size of a file nor on the
+    number of copies.
     """
     if not batches:
         raise ValueError("at least one batch is required")
     appended = reduce(DataFrame.unionByName, batches)
-    return appended.distinct() if distinct else appended
+    if not distinct:
+        return appended
+    # Fractions are left out of the key: Spark compares them in a form of its own and would shuffle again.
+    key = [name for name, kind in appended.dtypes if kind not in ("double", "float")]
+    return dealt_out(appended, *key).distinct()
 
 
 CATALOG_ENRICH_SQL = """SELECT p.*, c.product_name AS catalog_name, c.category AS catalog_category, c.base_price

@@ -246,3 +246,14 @@ def test_event_attrs_take_typed_values_only(spark):
         5: (None, None, None), 6: (None, None, None), 7: (None, None, None), 8: (None, None, None),
         9: (None, -2, None),
     }
+
+
+def test_large_batches_are_compared_in_many_tasks(spark, monkeypatch):
+    from mercato import session
+    from mercato.operators.catalog import union_sales_batches
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    batch = spark.range(100).selectExpr("id", "id / 2 AS price")
+    united = union_sales_batches(batch, batch)
+    assert united.rdd.getNumPartitions() == 20
+    assert united.count() == 100
