@@ -62,6 +62,17 @@ def test_updated_reports_equal_reports_of_all_files(spark, scratch_dir):
     assert_same_rows(report_store.read_reports(spark, store), expected, workload("sf0.001"))
 
 
+def test_files_delivered_again_are_left_out_unless_they_grew(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    sales = lambda *ids: spark.createDataFrame([_sale(i, "file1") for i in ids], PURCHASES)
+    report_store.update_reports(sales("T1", "T2"), store)
+    report_store.update_reports(sales("T2", "T1"), store)
+    assert len(report_store.finished_updates(spark, store)[0]) == 1
+    report_store.update_reports(sales("T1", "T2", "T3"), store)
+    months = report_store.read_reports(spark, store).where("report = 'month'").collect()
+    assert [r["num_transactions"] for r in months] == [3]
+
+
 def test_an_interrupted_update_is_ignored_and_repeated(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     first, second = (spark.createDataFrame([_sale(f"T{i}", f"file{i}")], PURCHASES) for i in (1, 2))
