@@ -15,14 +15,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.session import stored
+from mercato.session import dealt_out, stored
 
 #: Rounds in which single products move first, whole groups move, and single products move again.
 ROUNDS = (7, 8, 3)
 
 
 def _moved(links: DataFrame, groups: DataFrame, total: float, turn: int) -> DataFrame:
-    """``groups`` (node, group, weight) after one round over ``links`` (a, b, weight)."""
+    """``groups`` (node, name, group, weight) after one round over ``links`` (a, b, weight)."""
     sizes = groups.groupBy("group").agg(F.sum("weight").alias("size"))
     ties = (
         links.where("a != b").join(groups.select(F.col("node").alias("b"), "group"), "b")
@@ -34,14 +34,14 @@ def _moved(links: DataFrame, groups: DataFrame, total: float, turn: int) -> Data
     worth = F.col("tied") + F.when(F.col("group") == F.col("own"), F.col("rest")).otherwise(
         -F.col("weight") * F.col("size") / (2 * total)
     )
-    options = ties.join(sizes, "group").join(here, "node").withColumn("worth", worth)
+    options = ties.join(sizes, "group").join(here.drop("name"), "node").withColumn("worth", worth)
     best = options.groupBy("node").agg(
         F.max(F.struct("worth", "group")).alias("best"), F.max(F.when(F.col("group") == F.col("own"), F.col("worth"))).alias("stay")
     )
     gains = F.col("best.worth") > F.coalesce("stay", "rest") + 1e-9 * total
-    drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+    drawn = F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(2)) == 0
     return here.join(best, "node", "left").select(
-        "node", F.when(gains & drawn, F.col("best.group")).otherwise(F.col("own")).alias("group"), "weight"
+        "node", "name", F.when(gains & drawn, F.col("best.group")).otherwise(F.col("own")).alias("group"), "weight"
     )
 
 
@@ -53,12 +53,21 @@ def product_groups(pairs: DataFrame, rounds: tuple[int, int, int] = ROUNDS) -> D
     """Each product's group, named after its lowest product, and the group's size.
 
     ``pairs`` has each pair once: product_a, product_b and num_customers.
+    Products are numbered in the order of their ids.  The links of one product
+    stay together in memory, or on disk, so that a round only moves groups.
     """
-    pair = lambda a, b: pairs.select(F.col(a).alias("a"), F.col(b).alias("b"), F.col("num_customers").alias("weight"))
-    links = stored(pair("product_a", "product_b").unionByName(pair("product_b", "product_a")), "product-links")
-    nodes = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").cast("double").alias("weight"))
-    total = (links.select(F.sum("weight")).first()[0] or 0) / 2
-    alone = stored(nodes.select("node", F.col("node").alias("group"), "weight"), "product-groups")
+    pairs = stored(pairs.select("product_a", "product_b", "num_customers"), "product-pairs")
+    both = pairs.select(F.col("num_customers").alias("weight"), F.inline(F.array(
+        F.struct(F.col("product_a").alias("from"), F.col("product_b").alias("to")),
+        F.struct(F.col("product_b").alias("from"), F.col("product_a").alias("to")),
+    )))
+    nodes = both.groupBy(F.col("from").alias("name")).agg(F.sum("weight").cast("double").alias("weight")).orderBy("name")
+    alone = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "products").select(
+        "node", "name", F.col("node").alias("group"), "weight"
+    )
+    total = float(pairs.select(F.sum("num_customers")).first()[0] or 0)
+    number = lambda name, end: alone.select(F.col("name").alias(name), F.col("node").alias(end))
+    links = dealt_out(both.join(number("from", "a"), "from").join(number("to", "b"), "to").select("a", "b", "weight"), "a").persist()
     first = _settled(links, alone, total, rounds[0])
 
     group_of = lambda end: first.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
@@ -67,11 +76,13 @@ def product_groups(pairs: DataFrame, rounds: tuple[int, int, int] = ROUNDS) -> D
         .groupBy(F.col("a_group").alias("a"), F.col("b_group").alias("b")).agg(F.sum("weight").alias("weight")),
         "group-links",
     )
-    whole = first.groupBy("group").agg(F.sum("weight").alias("weight")).select(F.col("group").alias("node"), "group", "weight")
+    weights = first.groupBy(F.col("group").alias("node")).agg(F.sum("weight").alias("weight"))
+    whole = weights.join(alone.select("node", "name", "group"), "node").select("node", "name", "group", "weight")
     merged = _settled(between, whole, total, rounds[1]).select(F.col("node").alias("group"), F.col("group").alias("into"))
-    joined = first.join(merged, "group").select("node", F.col("into").alias("group"), "weight")
+    joined = first.join(merged, "group").select("node", "name", F.col("into").alias("group"), "weight")
     last = _settled(links, joined, total, rounds[2])
+    links.unpersist()
     members = Window.partitionBy("group")
     return last.select(
-        F.col("node").alias("product_id"), F.min("node").over(members).alias("group_id"), F.count("*").over(members).alias("group_size")
+        F.col("name").alias("product_id"), F.min("name").over(members).alias("group_id"), F.count("*").over(members).alias("group_size")
     )

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import change_points, groups, sequences
 
@@ -77,3 +78,18 @@ def test_products_bought_together_form_a_group(spark):
     found = {r["product_id"]: (r["group_id"], r["group_size"]) for r in groups.product_groups(
         spark.createDataFrame(pairs, "product_a string, product_b string, num_customers long")).collect()}
     assert found == {name(g, i): (name(g, 0), 8) for g in range(3) for i in range(8)}
+
+
+def test_links_of_a_product_stay_together_in_memory(spark, monkeypatch):
+    places, moved = [], groups._moved
+
+    def watched(links, *others):
+        places.append((links.storageLevel.useMemory, links.select("a", F.spark_partition_id()).distinct().count()))
+        return moved(links, *others)
+
+    monkeypatch.setattr(groups, "_moved", watched)
+    pairs = [(f"P{i}", f"P{j}", 5) for i in range(10, 30) for j in range(i + 1, 30)]
+    groups.product_groups(
+        spark.createDataFrame(pairs, "product_a string, product_b string, num_customers long"), rounds=(1, 0, 0)
+    )
+    assert places == [(True, 20)]
