@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from mercato.llm import (
     bpe, components, decontamination, html_text, licences, perplexity, quality_rules, repeats, secrets, sharding, simhash,
 )
+from mercato.session import EARLY_CLEANUP, discard_scratch
 
 WORDS = "the of and river stone walks under bright market song window letter green house apple storm quiet".split()
 ASCII_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -263,6 +265,29 @@ def test_perplexity_adds_up_the_model_word_by_word(spark, monkeypatch, frequent)
     assert np.allclose(medians, medians[0], atol=1e-4)
 
 
+def test_the_disk_holds_one_slice_of_the_model_at_a_time(spark, monkeypatch):
+    stored = []
+
+    def discard(session, path):
+        if "/values-" in path:
+            folder = path.removeprefix("file:").rsplit("/", 1)[0]
+            stored.append((len(glob.glob(f"{folder}/values-*")), session.read.parquet(path).count()))
+            assert session.conf.get(EARLY_CLEANUP) == "true"
+        discard_scratch(session, path)
+
+    monkeypatch.setattr(perplexity, "discard_scratch", discard)
+    monkeypatch.setattr(perplexity, "WORTH_A_SLICE", 1000)
+    before = spark.conf.get(EARLY_CLEANUP, None)
+    words = random.Random(5)
+    texts = [(i, " ".join(f"w{words.randrange(300)}" for _ in range(100)), "en") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    assert perplexity.classify_documents(docs, labels).count() == 60
+    folders, rows = zip(*stored, strict=True)
+    assert folders == (1,) * perplexity.SLICES and max(rows) < 0.5 * sum(rows)
+    assert spark.conf.get(EARLY_CLEANUP, None) == before
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     rows = spark.createDataFrame([(prose(i, 12),) for i in range(30)], "text string")
     gains, rests, unknown = perplexity.train(rows)
